@@ -369,13 +369,12 @@ DICTIONARY_COLUMNS = [
 ]
 
 
-def dictionary_replace(object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, manifest: DataFrame, sync_state: DataFrame):
-    """Replace each dictionary shipped in region 0's pending deltas whole; keep the others.
+def replace_dictionaries(object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, plan: DataFrame) -> DataFrame:
+    """Dictionaries after applying the region-0 delta releases in ``plan`` (``version_id, seq``).
 
-    A shipped dictionary replaces the old one even when its member is empty.
-    Returns ``(object_types, new_sync_state)``.
+    A dictionary shipped in a release replaces the old one whole, even when its
+    member is empty; the last release shipping it wins; absent ones are kept.
     """
-    plan = pending_changes(manifest, sync_state).where((F.col("region") == 0) & (F.col("archive") == "delta"))
     members = archive_members(archive_lines).where(
         (F.col("archive") == "delta") & (F.col("region") == 0) & F.col("table").isin(*DICTIONARIES)
     )
@@ -387,7 +386,16 @@ def dictionary_replace(object_types: DataFrame, archive_lines: DataFrame, scan:
     typed = conform(recs, [("dict", "string")] + DICTIONARY_COLUMNS, {"dict": F.col("dict")})
     typed = typed.withColumn("level", F.when(F.col("dict") == "addr_obj_types", F.col("level")))
     kept = object_types.join(chosen.select("dict").distinct(), "dict", "left_anti")
-    out = kept.select(*typed.columns).unionByName(typed)
+    return kept.select(*typed.columns).unionByName(typed)
+
+
+def dictionary_replace(object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, manifest: DataFrame, sync_state: DataFrame):
+    """Replace each dictionary shipped in region 0's pending deltas; advance region 0's watermark.
+
+    Returns ``(object_types, new_sync_state)``.
+    """
+    plan = pending_changes(manifest, sync_state).where((F.col("region") == 0) & (F.col("archive") == "delta"))
+    out = replace_dictionaries(object_types, archive_lines, scan, plan)
     applied = plan.groupBy("region").agg(F.max("version_id").alias("applied"))
     return out, advance_watermarks(sync_state, applied)
 

@@ -395,6 +395,26 @@ def address_changes(spark, base):
     return j.where(~F.col("old_address").eqNullSafe(F.col("new_address"))).select("objectid", "old_address", "new_address")
 
 
+def archive_landing_stream(spark, base):
+    from ..streaming import landing as L
+
+    store = RegistryStore(spark, scratch_dir(spark, "landing"))
+    q = L.start_landing_ingest(L.read_landing(spark, f"{base}/archive_lines.parquet"), store, scratch_dir(spark, "landing-ckpt"))
+    q.awaitTermination()
+    return L.raw_records(store)
+
+
+def delta_stream_sync(spark, base):
+    from ..streaming import landing as L
+
+    t = _tables(spark, base)
+    store = _store(spark, base)
+    manifest = S.release_manifest(t["releases"])
+    q = L.start_delta_sync(L.read_landing(spark, f"{base}/archive_lines.parquet"), store, manifest, scratch_dir(spark, "sync-ckpt"))
+    q.awaitTermination()
+    return store.table("houses").select(*t["houses"].columns)
+
+
 def sql_functions(spark, base):
     from ..functions.sql_functions import register_sql_functions
 
