@@ -66,11 +66,14 @@ class Dictionaries:
             .agg(best.alias("_b"))
             .select("level", "shortname", "_b.short_word", "_b.full_word")
         )
-        self.places = bounded_broadcast(places)
+        # One size check on the source bounds every lookup derived from it.
+        small = object_types.limit(DICT_BROADCAST_MAX_ROWS + 1).count() <= DICT_BROADCAST_MAX_ROWS
+        hint = F.broadcast if small else (lambda df: df)
+        self.places = hint(places)
         self._by_id = {}
         for d in ("house_types", "apartment_types", "room_types"):
             ids = tw.where(F.col("dict") == d).select("id", "short_word", "full_word", F.col("name").alias("type_name"))
-            self._by_id[d] = bounded_broadcast(ids)
+            self._by_id[d] = hint(ids)
 
     def by_id(self, dict_name: str, prefix: str) -> DataFrame:
         d = self._by_id[dict_name]

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, cut_lineage_counted
 
 MAX_ROUNDS = 10_000
 
@@ -65,9 +65,12 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -
     Returns ``objectid, chain`` where ``chain`` is ``array<struct<payload>>``,
     root first. Nodes on or below a cycle are absent.
     """
-    node = nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p"))
-    # Children looked up by parent in every round: partition once on the join key.
-    by_parent = cut_lineage(node.where(F.col("parentobjid").isNotNull() & (F.col("parentobjid") != 0)).repartition("parentobjid"))
+    # Nodes are materialized once, partitioned on the parent: every round looks
+    # children up by parent, so only the frontier is shuffled per round.
+    node = cut_lineage(
+        nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p")).repartition("parentobjid")
+    )
+    by_parent = node.where(F.col("parentobjid").isNotNull() & (F.col("parentobjid") != 0))
     eligible = node.select(F.col("objectid").alias("_eid"))
     roots = node.join(eligible, node.parentobjid == eligible._eid, "left_anti")
     frontier = cut_lineage(roots.select("objectid", F.array("_p").alias("chain")))
@@ -78,8 +81,8 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -
         if rounds > max_rounds:
             raise RuntimeError("hierarchy deeper than the round limit")
         nxt = by_parent.join(frontier.select(F.col("objectid").alias("_par"), "chain"), by_parent.parentobjid == F.col("_par"))
-        nxt = cut_lineage(nxt.select("objectid", F.concat("chain", F.array("_p")).alias("chain")))
-        if nxt.isEmpty():
+        nxt, n = cut_lineage_counted(nxt.select("objectid", F.concat("chain", F.array("_p")).alias("chain")))
+        if n == 0:
             break
         levels.append(nxt)
         frontier = nxt
@@ -98,18 +101,15 @@ def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     steps = cut_lineage(steps.select("src", "dst").distinct().repartition("src"))
     reached = cut_lineage(seeds.select("seed", "objectid").distinct())
     frontier = reached
-    parts = [reached]
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("closure did not converge within the round limit")
         step = frontier.join(steps, frontier.objectid == steps.src).select("seed", F.col("dst").alias("objectid")).distinct()
-        new = step.join(reached, ["seed", "objectid"], "left_anti")
-        new = cut_lineage(new)
-        if new.isEmpty():
+        new, n = cut_lineage_counted(step.join(reached, ["seed", "objectid"], "left_anti"))
+        if n == 0:
             break
-        parts.append(new)
         reached = cut_lineage(reached.unionByName(new).repartition("seed", "objectid"))
         frontier = new
     return reached
