@@ -88,22 +88,32 @@ def address_search(documents: DataFrame, queries: DataFrame, k: int = 10) -> Dat
 
     ``queries``: ``query_id, text``. Returns ``query_id, rank, objectid, score``;
     ties break by ascending objectid.
+
+    The ranking depends only on a query's set of distinct tokens, so each distinct
+    set is ranked once and the result is shared by every query with that set.
     """
-    q = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("text")))).alias("token")).distinct()
-    n_tok = q.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_tokens"))
-    post = postings(documents)
+    from ..session import cut_lineage
+
+    qt = queries.select("query_id", F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("tset")).where(F.size("tset") > 0)
+    # Ids are assigned once and materialized, so they stay stable for every join below.
+    sets = cut_lineage(qt.select("tset").distinct().withColumn("set_id", F.monotonically_increasing_id()))
+    st = sets.select("set_id", F.explode("tset").alias("token"))
+    n_tok = sets.select("set_id", F.size("tset").alias("n_tokens"))
+    post = cut_lineage(postings(documents))
     df = post.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    # The rarest token of each query (ties: smallest token) picks its candidates.
-    qdf = q.join(df, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-    rare = qdf.groupBy("query_id").agg(F.min(F.struct("df", "token")).alias("_r")).select("query_id", F.col("_r.token").alias("token"))
-    cand = rare.join(post.select("token", "objectid"), "token").select("query_id", "objectid")
-    # Verify every query token against the candidates and sum their best weights.
-    checks = cand.join(q, "query_id").join(post, ["token", "objectid"])
-    scored = checks.groupBy("query_id", "objectid").agg(F.count(F.lit(1)).alias("hits"), F.sum("score").alias("score"))
-    matched = scored.join(n_tok, "query_id").where(F.col("hits") == F.col("n_tokens"))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("objectid").asc())
-    ranked = matched.select("query_id", "objectid", F.col("score").cast("bigint").alias("score"), F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= k).select("query_id", F.col("rank").cast("int").alias("rank"), "objectid", "score")
+    # The rarest token of each set (ties: smallest token) picks its candidates.
+    sdf = st.join(df, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    rare = sdf.groupBy("set_id").agg(F.min(F.struct("df", "token")).alias("_r")).select("set_id", F.col("_r.token").alias("token"))
+    cand = rare.join(post.select("token", "objectid"), "token").select("set_id", "objectid")
+    # Verify every token of the set against the candidates and sum their best weights.
+    checks = cand.join(st, "set_id").join(post, ["token", "objectid"])
+    scored = checks.groupBy("set_id", "objectid").agg(F.count(F.lit(1)).alias("hits"), F.sum("score").alias("score"))
+    matched = scored.join(n_tok, "set_id").where(F.col("hits") == F.col("n_tokens"))
+    w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("objectid").asc())
+    ranked = matched.select("set_id", "objectid", F.col("score").cast("bigint").alias("score"), F.row_number().over(w).alias("rank"))
+    top = ranked.where(F.col("rank") <= k)
+    per_query = qt.join(sets, "tset").select("query_id", "set_id")
+    return per_query.join(top, "set_id").select("query_id", F.col("rank").cast("int").alias("rank"), "objectid", "score")
 
 
 def building_queries(tables) -> DataFrame:

@@ -27,11 +27,18 @@ REGISTRY_TABLES = (
 CONTROL_TABLES = ("object_types", "archive_lines", "releases", "sync_state", "seed_catalog")
 
 
-def build_session(app_name: str = "addrsync", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on: AQE with skew splitting, no UI."""
+def build_session(
+    app_name: str = "addrsync", master: str | None = None, shuffle_partitions: int | None = None, driver_memory: str | None = None
+) -> SparkSession:
+    """A session with the settings the jobs rely on: AQE with skew splitting, no UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local runs).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
