@@ -57,23 +57,24 @@ class Dictionaries:
     """Type-word lookups, one row per key, checked for size once and broadcast."""
 
     def __init__(self, object_types: DataFrame):
-        tw = type_words(object_types.dropDuplicates(["dict", "id"]))
-        tw = tw.join(object_types.select("dict", "id", "shortname", "name").dropDuplicates(["dict", "id"]), ["dict", "id"])
-        best = F.max(F.struct(F.col("id").alias("i"), "short_word", "full_word", F.col("name").alias("type_name")))
+        from ..session import cut_lineage
+
+        # One size check on the source bounds every lookup derived from it.
+        small = object_types.limit(DICT_BROADCAST_MAX_ROWS + 1).count() <= DICT_BROADCAST_MAX_ROWS
+        hint = F.broadcast if small else (lambda df: df)
+        rows = object_types.select("dict", "id", "level", "shortname", "name").dropDuplicates(["dict", "id"])
+        tw = rows.select("*", short_word(F.col("shortname")).alias("short_word"), full_word(F.col("name")).alias("full_word"))
+        # Materialized once: every label query reuses these without re-deriving them.
+        best = F.max(F.struct(F.col("id").alias("i"), "short_word", "full_word"))
         places = (
             tw.where(F.col("dict") == "addr_obj_types")
             .groupBy("level", "shortname")
             .agg(best.alias("_b"))
             .select("level", "shortname", "_b.short_word", "_b.full_word")
         )
-        # One size check on the source bounds every lookup derived from it.
-        small = object_types.limit(DICT_BROADCAST_MAX_ROWS + 1).count() <= DICT_BROADCAST_MAX_ROWS
-        hint = F.broadcast if small else (lambda df: df)
-        self.places = hint(places)
-        self._by_id = {}
-        for d in ("house_types", "apartment_types", "room_types"):
-            ids = tw.where(F.col("dict") == d).select("id", "short_word", "full_word", F.col("name").alias("type_name"))
-            self._by_id[d] = hint(ids)
+        self.places = hint(cut_lineage(places))
+        by_id = cut_lineage(tw.where(F.col("dict") != "addr_obj_types").select("dict", "id", "short_word", "full_word", F.col("name").alias("type_name")))
+        self._by_id = {d: hint(by_id.where(F.col("dict") == d).drop("dict")) for d in ("house_types", "apartment_types", "room_types")}
 
     def by_id(self, dict_name: str, prefix: str) -> DataFrame:
         d = self._by_id[dict_name]
