@@ -23,6 +23,67 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage, cut_lineage_counted
 
 MAX_ROUNDS = 10_000
+HOT_KEY_ROWS = 1_000_000
+"""A join key with more rows than this is split over several salt buckets."""
+
+
+HOT_LIST_AS_LITERAL = 10_000
+"""Hot keys up to this many are inlined as a map literal instead of a broadcast join."""
+
+
+class Salting:
+    """Exact salted join of a static side whose join key may be hot.
+
+    Keys with more than ``hot_rows`` rows are spread over ``ceil(rows / hot_rows)``
+    buckets by a hash of ``spread``; the probe side copies each hot key's rows
+    once per bucket. The hot list holds at most ``rows / hot_rows`` keys, a bound
+    set by the data and the threshold, so it is read once: with no hot key the
+    join is a plain equi-join, a short list becomes a map literal, and a long one
+    a broadcast join. Nothing is dropped or sampled.
+    """
+
+    def __init__(self, df: DataFrame, key: str, spread: str, hot_rows: int = HOT_KEY_ROWS):
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        hot = cut_lineage(
+            counts.where(F.col("_n") > hot_rows).select(
+                F.col(key).alias("_hk"), F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts")
+            )
+        )
+        n_hot = hot.limit(HOT_LIST_AS_LITERAL + 1).count()
+        self.hot = hot
+        self.literal = None
+        if n_hot == 0:
+            self.mode = "none"
+        elif n_hot <= HOT_LIST_AS_LITERAL:
+            self.mode = "literal"
+            pairs = [x for r in hot.collect() for x in (F.lit(r["_hk"]), F.lit(r["_salts"]))]
+            self.literal = F.create_map(*pairs)
+        else:
+            self.mode = "broadcast"
+        self.key, self.spread = key, spread
+        self.static = self._salt_static(df)
+
+    def _salts(self, key_col):
+        return F.coalesce(F.element_at(self.literal, key_col), F.lit(1)) if self.mode == "literal" else F.col("_salts")
+
+    def _salt_static(self, df: DataFrame) -> DataFrame:
+        if self.mode == "none":
+            return df.withColumn("_salt", F.lit(0))
+        if self.mode == "literal":
+            return df.withColumn("_salt", F.pmod(F.xxhash64(F.col(self.spread)), self._salts(F.col(self.key))).cast("int"))
+        j = df.join(F.broadcast(self.hot), F.col(self.key) == F.col("_hk"), "left")
+        bucket = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(F.col(self.spread)), F.col("_salts")))
+        return j.select(*df.columns, bucket.cast("int").alias("_salt"))
+
+    def probe(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with ``_psalt``: one copy per bucket of its key (one copy for ordinary keys)."""
+        if self.mode == "none":
+            return df.withColumn("_psalt", F.lit(0))
+        if self.mode == "literal":
+            return df.withColumn("_psalt", F.explode(F.sequence(F.lit(0), self._salts(F.col(key)) - 1)))
+        j = df.join(F.broadcast(self.hot), F.col(key) == F.col("_hk"), "left")
+        buckets = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return j.select(*df.columns, F.explode(buckets).alias("_psalt"))
 
 
 def active_edges(adm_hierarchy: DataFrame) -> DataFrame:
@@ -55,7 +116,7 @@ def valid_objects(reestr_objects: DataFrame, adm_hierarchy: DataFrame) -> DataFr
     return active_registry(reestr_objects).join(chosen_edges(adm_hierarchy), "objectid")
 
 
-def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Root-to-node chains through eligible nodes.
 
     ``nodes`` holds the eligible nodes: ``objectid, parentobjid`` plus ``payload``
@@ -65,11 +126,12 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -
     Returns ``objectid, chain`` where ``chain`` is ``array<struct<payload>>``,
     root first. Nodes on or below a cycle are absent.
     """
-    # Nodes are materialized once, partitioned on the parent: every round looks
-    # children up by parent, so only the frontier is shuffled per round.
-    node = cut_lineage(
-        nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p")).repartition("parentobjid")
-    )
+    # Nodes are materialized once, partitioned on (parent, bucket): every round
+    # looks children up by parent, so only the frontier is shuffled per round, and
+    # a parent with very many children is spread over several buckets.
+    node = nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p"))
+    salting = Salting(node, "parentobjid", "objectid", hot_rows)
+    node = cut_lineage(salting.static.repartition("parentobjid", "_salt"))
     by_parent = node.where(F.col("parentobjid").isNotNull() & (F.col("parentobjid") != 0))
     eligible = node.select(F.col("objectid").alias("_eid"))
     roots = node.join(eligible, node.parentobjid == eligible._eid, "left_anti")
@@ -80,7 +142,8 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("hierarchy deeper than the round limit")
-        nxt = by_parent.join(frontier.select(F.col("objectid").alias("_par"), "chain"), by_parent.parentobjid == F.col("_par"))
+        probe = salting.probe(frontier.select(F.col("objectid").alias("_par"), "chain"), "_par")
+        nxt = by_parent.join(probe, (by_parent.parentobjid == F.col("_par")) & (by_parent._salt == F.col("_psalt")))
         nxt, n = cut_lineage_counted(nxt.select("objectid", F.concat("chain", F.array("_p")).alias("chain")))
         if n == 0:
             break
@@ -92,27 +155,40 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS) -
     return out
 
 
-def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """All (seed, objectid) pairs reachable from ``seeds`` along ``steps``.
 
     ``seeds``: ``seed, objectid`` start pairs (included in the result).
     ``steps``: ``src, dst`` edges to follow. Distinct pairs; cycles end.
+
+    Pairs reached so far are kept as one part per round, each hash-partitioned on
+    ``(seed, objectid)``. A round's candidates are deduplicated on the same key, so
+    the anti-joins against the parts are co-partitioned: only the candidates move,
+    and the reached set is never shuffled again.
     """
-    steps = cut_lineage(steps.select("src", "dst").distinct().repartition("src"))
-    reached = cut_lineage(seeds.select("seed", "objectid").distinct())
-    frontier = reached
+    salting = Salting(steps.select("src", "dst").distinct(), "src", "dst", hot_rows)
+    steps = cut_lineage(salting.static.repartition("src", "_salt"))
+    parts = [cut_lineage(seeds.select("seed", "objectid").distinct())]
+    frontier = parts[0]
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError("closure did not converge within the round limit")
-        step = frontier.join(steps, frontier.objectid == steps.src).select("seed", F.col("dst").alias("objectid")).distinct()
-        new, n = cut_lineage_counted(step.join(reached, ["seed", "objectid"], "left_anti"))
+        probe = salting.probe(frontier, "objectid")
+        step = probe.join(steps, (probe.objectid == steps.src) & (F.col("_psalt") == steps._salt))
+        new = step.select("seed", F.col("dst").alias("objectid")).distinct()
+        for part in parts:
+            new = new.join(part, ["seed", "objectid"], "left_anti")
+        new, n = cut_lineage_counted(new)
         if n == 0:
             break
-        reached = cut_lineage(reached.unionByName(new).repartition("seed", "objectid"))
+        parts.append(new)
         frontier = new
-    return reached
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def reach(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

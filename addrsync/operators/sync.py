@@ -324,6 +324,21 @@ def replay(base: DataFrame, delta: DataFrame, key: list[str], order_col: str = "
     return delta_upsert(base, win.select(*base.columns), key)
 
 
+def changed_regions(plan: DataFrame) -> list[int]:
+    """Regions a plan touches; one per registry region at most, so a literal list."""
+    return sorted(r["region"] for r in plan.select("region").distinct().collect())
+
+
+def replay_regions(base: DataFrame, delta: DataFrame, key: list[str], regions: list[int]) -> DataFrame:
+    """``replay`` limited to ``regions``: rows of other regions pass through untouched.
+
+    The region list becomes a partition filter, so only the touched regions are
+    read, shuffled and rewritten.
+    """
+    touched = F.col("region").isin(*regions) if regions else F.lit(False)
+    return base.where(~touched).unionByName(replay(base.where(touched), delta, key))
+
+
 def delta_plan(manifest: DataFrame, sync_state: DataFrame) -> DataFrame:
     """Delta releases pending for loaded regions: ``region, version_id, seq``."""
     plan = pending_changes(manifest, sync_state)
@@ -336,15 +351,19 @@ def delta_replay(typed: dict[str, DataFrame], scan: DataFrame, manifest: DataFra
 
     Returns ``(tables, new_sync_state, plan)``; only regions in the plan change.
     """
-    plan = delta_plan(manifest, sync_state).where(F.col("region") != 0)
-    recs = scan.where(F.col("archive") == "delta").join(F.broadcast(plan), ["region", "version_id"])
-    conformed = conform_regional(recs, typed, keep=["seq"])
+    from ..session import cut_lineage
+
+    plan = cut_lineage(delta_plan(manifest, sync_state).where(F.col("region") != 0))
+    # The pending records are parsed and typed once; every table's rewrite reads them.
+    recs = cut_lineage(scan.where(F.col("archive") == "delta").join(F.broadcast(plan), ["region", "version_id"]))
+    conformed = {name: cut_lineage(rows) for name, rows in conform_regional(recs, typed, keep=["seq"]).items()}
+    regions = changed_regions(plan)
     out = {}
     for name, base in typed.items():
         if name not in conformed:
             out[name] = base
             continue
-        out[name] = replay(base, conformed[name], merge_key(name))
+        out[name] = replay_regions(base, conformed[name], merge_key(name), regions)
     applied = plan.groupBy("region").agg(F.max("version_id").alias("applied"))
     state = advance_watermarks(sync_state, applied)
     return out, state, plan

@@ -80,9 +80,10 @@ def delta_replay(store: RegistryStore, archive_lines: DataFrame, manifest: DataF
     state = store.table("sync_state")
     typed = store.tables(REGIONAL)
     out, new_state, plan = S.delta_replay(typed, archive_scan(archive_lines), manifest, state)
-    changed = cut_lineage(plan.select("region").distinct())
-    for name, df in out.items():
-        store.replace_regions(name, df.join(F.broadcast(changed), "region", "left_semi"))
+    regions = S.changed_regions(plan)
+    if regions:
+        for name, df in out.items():
+            store.replace_regions(name, df.where(F.col("region").isin(*regions)))
     store.replace_whole("sync_state", new_state)
     return store.table("houses")
 

@@ -142,13 +142,15 @@ def apply_ready(store: RegistryStore, manifest: DataFrame, table: str = "landed_
     scan = archive_scan(lines)
     typed = store.tables(REGIONAL)
     regional_plan = plan.where(F.col("region") != 0)
-    recs = scan.where(F.col("archive") == "delta").join(F.broadcast(regional_plan.select("region", "version_id", "seq")), ["region", "version_id"])
-    conformed = S.conform_regional(recs, typed, keep=["seq"])
-    changed = cut_lineage(regional_plan.select("region").distinct())
+    recs = cut_lineage(
+        scan.where(F.col("archive") == "delta").join(F.broadcast(regional_plan.select("region", "version_id", "seq")), ["region", "version_id"])
+    )
+    conformed = {name: cut_lineage(rows) for name, rows in S.conform_regional(recs, typed, keep=["seq"]).items()}
+    regions = S.changed_regions(regional_plan)
     for name, base in typed.items():
-        if name in conformed:
-            new = S.replay(base, conformed[name], S.merge_key(name))
-            store.replace_regions(name, new.join(F.broadcast(changed), "region", "left_semi"))
+        if name in conformed and regions:
+            touched = base.where(F.col("region").isin(*regions))
+            store.replace_regions(name, S.replay(touched, conformed[name], S.merge_key(name)))
     dict_plan = plan.where(F.col("region") == 0)
     if not dict_plan.isEmpty():
         dicts = S.replace_dictionaries(store.table("object_types"), lines, scan, dict_plan)

@@ -90,3 +90,18 @@ def test_catalog_marts_exclude_every_catalog_entry(spark):
     t = build(spark, catalog=((30, True), (20, False)))
     ids = {r.objectid for r in M.mart_objects(t).collect()}
     assert ids == {10, 30, 40, 50}
+
+
+def test_hot_parent_buckets_give_the_same_walks(spark):
+    # A threshold of one row per parent forces every parent with two or more
+    # children through the salted path; results must not change.
+    t = build(spark, extra_edges=[(50, 30)])
+    nodes = H.valid_objects(t["reestr_objects"], t["adm_hierarchy"])
+    plain = sorted((r.objectid, tuple(x.objectid for x in r.chain)) for r in H.chains(nodes, ["objectid"]).collect())
+    salted = sorted((r.objectid, tuple(x.objectid for x in r.chain)) for r in H.chains(nodes, ["objectid"], hot_rows=1).collect())
+    assert plain == salted
+    steps = H.active_edges(t["adm_hierarchy"]).select(F.col("parentobjid").alias("src"), F.col("objectid").alias("dst"))
+    seeds = spark.createDataFrame([(10, 10), (30, 30)], "seed bigint, objectid bigint")
+    a = sorted(tuple(r) for r in H.closure(seeds, steps).collect())
+    b = sorted(tuple(r) for r in H.closure(seeds, steps, hot_rows=1).collect())
+    assert a == b and (30, 50) in a
