@@ -286,6 +286,13 @@ def archive_to_lines(spark, base):
     return AR.read_lines(spark, out).select("region", "table", "version_id", "archive", "member", "line_no", "line")
 
 
+def xml_records(spark, base):
+    lines = _tables(spark, base)["archive_lines"]
+    out = scratch_dir(spark, "unpacked")
+    AR.unpack_members(lines, out)
+    return AR.read_unpacked(spark, out, AR.record_attributes(lines))
+
+
 def release_manifest(spark, base):
     return S.release_manifest(_tables(spark, base)["releases"])
 

@@ -95,29 +95,96 @@ def archive_scan(archive_lines: DataFrame) -> DataFrame:
     return recs.select("version_id", "archive", "member", "region", "table", "line_no", "attrs")
 
 
-def xml_records(spark, paths, row_tag: str, attributes: list[str]) -> DataFrame:
+def xml_records(spark, paths, row_tag: str, attributes: list[str], base_path: str | None = None) -> DataFrame:
     """Records of XML that is already unpacked, read with Spark's XML source.
 
     ``row_tag`` names the record element and ``attributes`` the attribute names to
     keep. The schema is given, so no value is re-typed by inference (``"007"``
     stays text), values keep their spaces, and entities are decoded by the XML
     parser. The reader splits large files, so no file passes through one task
-    whole. Returns ``path, attrs`` with absent attributes left out of the map.
+    whole. Returns ``path, attrs`` (plus any partition columns found under
+    ``base_path``) with absent attributes left out of the map.
     """
     from pyspark.sql.types import StringType, StructField, StructType
 
     schema = StructType([StructField(f"_{a}", StringType(), True) for a in attributes])
-    df = (
+    reader = (
         spark.read.format("xml")
         .option("rowTag", row_tag)
         .option("ignoreSurroundingSpaces", "false")
         .option("attributePrefix", "_")
-        .schema(schema)
-        .load(paths)
     )
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    df = reader.schema(schema).load(paths)
     entries = F.array(*[F.struct(F.lit(a).alias("key"), F.col(f"_{a}").alias("value")) for a in attributes])
     present = F.filter(entries, lambda e: e["value"].isNotNull())
-    return df.select(F.input_file_name().alias("path"), F.map_from_entries(present).alias("attrs"))
+    extra = [c for c in df.columns if not c.startswith("_")]
+    return df.select(F.input_file_name().alias("path"), *extra, F.map_from_entries(present).alias("attrs"))
+
+
+RECORD_TAG_PATTERN = r"^\s*<([A-Za-z_][A-Za-z0-9_.-]*)\s"
+
+
+def unpack_members(archive_lines: DataFrame, out_dir: str) -> None:
+    """Write kept members as XML text files under ``tag=<record tag>/version_id=/archive=/member=``.
+
+    Lines keep their order. A member is range-split into slices of lines, so a
+    very large member is written by several tasks; each slice holds whole record
+    elements, which is all the XML reader needs.
+    """
+    lines = distinct_lines(archive_lines).where(is_kept_member(F.col("member")))
+    tags = (
+        lines.where(is_record_line(F.col("line")))
+        .select("version_id", "archive", "member", F.regexp_extract("line", RECORD_TAG_PATTERN, 1).alias("tag"))
+        .where(F.col("tag") != "")
+        .groupBy("version_id", "archive", "member")
+        .agg(F.min("tag").alias("tag"))
+    )
+    tagged = lines.join(tags, ["version_id", "archive", "member"])
+    key = ["tag", "version_id", "archive", "member", "line_no"]
+    out = tagged.repartitionByRange(*key).sortWithinPartitions(*key)
+    out.select("tag", "version_id", "archive", "member", F.col("line").alias("value")).write.partitionBy(
+        "tag", "version_id", "archive", "member"
+    ).text(out_dir)
+
+
+def read_unpacked(spark, out_dir: str, attributes_by_tag: dict[str, list[str]]) -> DataFrame:
+    """Records of members written by ``unpack_members``, parsed by Spark's XML reader.
+
+    ``attributes_by_tag`` names the attributes to read per record tag (a handful of
+    tags, one per table kind). Columns: ``version_id, archive, member, region, table, attrs``.
+    """
+    parts = []
+    for tag, attrs in sorted(attributes_by_tag.items()):
+        base = f"{out_dir.rstrip('/')}/tag={tag}"
+        recs = xml_records(spark, base, tag, attrs, base_path=base)
+        parts.append(
+            recs.select(
+                F.col("version_id").cast("bigint").alias("version_id"),
+                "archive",
+                "member",
+                member_region(F.col("member")).alias("region"),
+                member_table(F.col("member")).alias("table"),
+                "attrs",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def record_attributes(archive_lines: DataFrame) -> dict[str, list[str]]:
+    """Attribute names seen per record tag: bounded by the table kinds, not the data."""
+    lines = distinct_lines(archive_lines).where(is_kept_member(F.col("member")) & is_record_line(F.col("line")))
+    names = lines.select(
+        F.regexp_extract("line", RECORD_TAG_PATTERN, 1).alias("tag"), F.explode(F.map_keys(line_attributes(F.col("line")))).alias("attr")
+    ).where(F.col("tag") != "").distinct()
+    out: dict[str, list[str]] = {}
+    for r in names.collect():
+        out.setdefault(r["tag"], []).append(r["attr"])
+    return {t: sorted(a) for t, a in out.items()}
 
 
 def archive_to_lines_frame(archive_lines: DataFrame) -> DataFrame:

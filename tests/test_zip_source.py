@@ -35,3 +35,12 @@ def test_zip_round_trip(spark, small_dir):
     want = archive_scan(spark.read.parquet(lines_path).where(f"version_id = {version} AND archive = 'delta'"))
     key = lambda r: (r.member, r.line_no, tuple(sorted(r.attrs.items())))
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+
+
+def test_unpacked_xml_gives_the_scanned_records(spark, small_dir):
+    from addrsync.plans import queries
+
+    got = queries.xml_records(spark, small_dir)
+    want = archive_scan(spark.read.parquet(os.path.join(small_dir, "archive_lines.parquet")))
+    key = lambda r: (r.version_id, r.archive, r.member, r.region, r.table, tuple(sorted(r.attrs.items())))
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
