@@ -40,10 +40,11 @@ def level_table_expr(level):
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def latest_row(df: DataFrame, key: str, cols: list[str], order: str = "id") -> DataFrame:
-    """One row per ``key``: the values of ``cols`` from the row with the highest ``order``."""
+def latest_row(df: DataFrame, key, cols: list[str], order: str = "id") -> DataFrame:
+    """One row per ``key`` (a column or list of columns): ``cols`` of the row with the highest ``order``."""
+    keys = [key] if isinstance(key, str) else list(key)
     picked = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols])).alias("_r")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def active_rows(df: DataFrame) -> DataFrame:
@@ -65,13 +66,19 @@ def entity_frames(addr_obj: DataFrame, houses: DataFrame, apartments: DataFrame,
 
 def _flagged(addr_obj, houses, apartments, units, flag: str) -> DataFrame:
     parts = []
-    for table, df in entity_frames(addr_obj, houses, apartments, units).items():
-        col = ENTITY_NUMBER_COLUMN.get(table, "number")
+    for table, df in (("addr_obj", addr_obj), ("houses", houses), ("apartments", apartments)):
+        col = ENTITY_NUMBER_COLUMN[table]
         parts.append(
             df.where(F.col(flag)).select(
                 F.lit(table).alias("table"), "id", "objectid", F.col(col).cast("string").alias("name_or_number")
             )
         )
+    # The three unit kinds come from one scan of the stacked table.
+    parts.append(
+        units.where(F.col(flag) & F.col("kind").isin(*UNIT_KINDS)).select(
+            F.col("kind").alias("table"), "id", "objectid", F.col("number").cast("string").alias("name_or_number")
+        )
+    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.text import tokens, weight_of_level, weight_score
 from .address import label_objects
 from .hierarchy import chains, chosen_edges, valid_objects
-from .records import latest_active
+from .records import latest_active, latest_row
 
 PLACE_LEVELS = (1, 2, 3, 4, 5, 6, 7, 8)
 TEXT_REQUIRED_LEVELS = PLACE_LEVELS + (9,)
@@ -31,12 +31,13 @@ def own_tokens(tables) -> DataFrame:
     houses = latest_active(tables["houses"], ["housenum", "addnum1", "addnum2"]).select(
         "objectid", F.lit(True).alias("_row"), F.col("housenum").alias("t1"), F.col("addnum1").alias("t2"), F.col("addnum2").alias("t3")
     )
-    units = tables["units"]
+    # One aggregation over the stacked unit table serves all three unit kinds.
+    unit_rows = latest_row(tables["units"].where(F.col("isactive")), ["kind", "objectid"], ["number"])
     by_level = {
-        9: latest_active(units.where(F.col("kind") == "steads"), ["number"]),
+        9: unit_rows.where(F.col("kind") == "steads").drop("kind"),
         11: latest_active(tables["apartments"], ["number"]),
-        12: latest_active(units.where(F.col("kind") == "rooms"), ["number"]),
-        17: latest_active(units.where(F.col("kind") == "carplaces"), ["number"]),
+        12: unit_rows.where(F.col("kind") == "rooms").drop("kind"),
+        17: unit_rows.where(F.col("kind") == "carplaces").drop("kind"),
     }
     parts = [valid.where(F.col("levelid").isin(*PLACE_LEVELS)).join(places, "objectid", "left").withColumn("t2", F.lit(None).cast("string")).withColumn("t3", F.lit(None).cast("string"))]
     parts.append(valid.where(F.col("levelid") == 10).join(houses, "objectid", "left"))
