@@ -56,14 +56,6 @@ def latest_active(df: DataFrame, cols: list[str], key: str = "objectid") -> Data
     return latest_row(active_rows(df), key, cols)
 
 
-def entity_frames(addr_obj: DataFrame, houses: DataFrame, apartments: DataFrame, units: DataFrame) -> dict[str, DataFrame]:
-    """Entity tables by name, with ``units`` split by kind into rooms, steads and carplaces."""
-    out = {"addr_obj": addr_obj, "houses": houses, "apartments": apartments}
-    for kind in UNIT_KINDS:
-        out[kind] = units.where(F.col("kind") == kind)
-    return out
-
-
 def _flagged(addr_obj, houses, apartments, units, flag: str) -> DataFrame:
     parts = []
     for table, df in (("addr_obj", addr_obj), ("houses", houses), ("apartments", apartments)):
