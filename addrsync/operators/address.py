@@ -282,3 +282,23 @@ def address_formats(tables, chained: DataFrame | None = None) -> DataFrame:
     return out.where(F.col("address").isNotNull() & (F.col("address") != "")).select(
         "objectid", F.col("fmt").cast("int").alias("fmt"), "address"
     )
+
+
+def normalized_address(text: Column) -> Column:
+    """Address text compared loosely: lower case, ё as е, single spaces, no spaces before commas."""
+    t = F.translate(F.lower(text), "ё", "е")
+    t = F.regexp_replace(t, r"\s+", " ")
+    t = F.regexp_replace(t, r" ,", ",")
+    return F.trim(t)
+
+
+def address_lookup(addresses: DataFrame, queries: DataFrame) -> DataFrame:
+    """Objects whose full address equals each query text after normalization.
+
+    ``addresses``: ``objectid, address``; ``queries``: ``query_id, text``.
+    Returns ``query_id, objectid, address``; a query matching no address gives no
+    row, and one matching several objects (same address) gives each.
+    """
+    a = addresses.where(F.col("address").isNotNull()).select("objectid", "address", normalized_address(F.col("address")).alias("_k"))
+    q = queries.where(F.col("text").isNotNull()).select("query_id", normalized_address(F.col("text")).alias("_k"))
+    return q.join(a, "_k").select("query_id", "objectid", "address")

@@ -12,7 +12,8 @@ Two loops serve every traversal:
 
 Both cut lineage with a checkpoint per round and keep the static side (edges or
 nodes) pre-partitioned on the join key, so a round shuffles only its frontier.
-Hot parents (a city with a third of all buildings) are split by AQE's skew join.
+A hot parent (a city with a third of all buildings) is spread over several salt
+buckets of the static side, and its frontier row is copied to each bucket.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ MAX_ROUNDS = 10_000
 HOT_KEY_ROWS = 1_000_000
 """A join key with more rows than this is split over several salt buckets."""
 
-
 HOT_LIST_AS_LITERAL = 10_000
 """Hot keys up to this many are inlined as a map literal instead of a broadcast join."""
 
@@ -129,7 +129,8 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS, h
     # Nodes are materialized once, partitioned on (parent, bucket): every round
     # looks children up by parent, so only the frontier is shuffled per round, and
     # a parent with very many children is spread over several buckets.
-    node = nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p"))
+    # Materialized first: sizing the parents and bucketing both read it.
+    node = cut_lineage(nodes.select("objectid", "parentobjid", F.struct(*[F.col(c) for c in payload]).alias("_p")))
     salting = Salting(node, "parentobjid", "objectid", hot_rows)
     node = cut_lineage(salting.static.repartition("parentobjid", "_salt"))
     by_parent = node.where(F.col("parentobjid").isNotNull() & (F.col("parentobjid") != 0))
@@ -166,7 +167,7 @@ def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS, ho
     the anti-joins against the parts are co-partitioned: only the candidates move,
     and the reached set is never shuffled again.
     """
-    salting = Salting(steps.select("src", "dst").distinct(), "src", "dst", hot_rows)
+    salting = Salting(cut_lineage(steps.select("src", "dst").distinct()), "src", "dst", hot_rows)
     steps = cut_lineage(salting.static.repartition("src", "_salt"))
     parts = [cut_lineage(seeds.select("seed", "objectid").distinct())]
     frontier = parts[0]

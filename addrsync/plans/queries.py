@@ -130,6 +130,12 @@ def address_search(spark, base):
     return Q.address_search(docs, Q.building_queries(t), 10)
 
 
+def address_lookup(spark, base):
+    t = _tables(spark, base)
+    catalog = t["seed_catalog"].select(F.col("objectid").alias("query_id"), F.col("name").alias("text"))
+    return A.address_lookup(A.full_address(t), catalog)
+
+
 def house_address_export(spark, base):
     t = _tables(spark, base)
     valid = H.valid_objects(t["reestr_objects"], t["adm_hierarchy"]).where(F.col("levelid") == 10).select("objectid")

@@ -105,3 +105,14 @@ def test_hot_parent_buckets_give_the_same_walks(spark):
     a = sorted(tuple(r) for r in H.closure(seeds, steps).collect())
     b = sorted(tuple(r) for r in H.closure(seeds, steps, hot_rows=1).collect())
     assert a == b and (30, 50) in a
+
+
+def test_address_lookup_normalizes_text(spark):
+    t = build(spark)
+    # Made-up user input: odd case, spacing, е for ё, a space before a comma.
+    queries = spark.createDataFrame(
+        [(1, "  СЕВЕРНАЯ обл. ,  г. Озерный, пр-кт Мира, д. 7 к. 2, кв. 15"), (2, "Северная обл."), (3, "Южная обл."), (4, None)],
+        "query_id bigint, text string",
+    )
+    got = sorted((r.query_id, r.objectid) for r in A.address_lookup(A.full_address(t), queries).collect())
+    assert got == [(1, 50), (2, 10)]
