@@ -132,8 +132,15 @@ def address_search(spark, base):
 
 def address_lookup(spark, base):
     t = _tables(spark, base)
-    catalog = t["seed_catalog"].select(F.col("objectid").alias("query_id"), F.col("name").alias("text"))
-    return A.address_lookup(A.full_address(t), catalog)
+    chained = cut_lineage(A.labelled_chains(t))
+    abbreviated = A.full_address(t, chained)
+    styles = A.full_address_styles(t, chained)
+    every_style = abbreviated.unionByName(styles.select("objectid", "address"))
+    # Each valid building's address typed in full words, resolved against every style.
+    buildings = H.valid_objects(t["reestr_objects"], t["adm_hierarchy"]).where(F.col("levelid") == 10).select("objectid")
+    typed = styles.where(F.col("abbr") == F.lit(False)).join(buildings, "objectid", "left_semi")
+    queries = typed.select(F.col("objectid").alias("query_id"), F.col("address").alias("text"))
+    return A.address_lookup(every_style, queries).distinct()
 
 
 def house_address_export(spark, base):

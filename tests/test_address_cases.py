@@ -116,3 +116,11 @@ def test_address_lookup_normalizes_text(spark):
     )
     got = sorted((r.query_id, r.objectid) for r in A.address_lookup(A.full_address(t), queries).collect())
     assert got == [(1, 50), (2, 10)]
+
+
+def test_registered_lookup_finds_each_building_itself(spark, small_dir):
+    from addrsync.plans import queries
+
+    rows = queries.address_lookup(spark, small_dir).collect()
+    found = {(r.query_id, r.objectid) for r in rows}
+    assert rows and all((q, q) in found for q, _ in found)
