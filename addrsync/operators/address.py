@@ -216,14 +216,24 @@ def label_objects(tables) -> DataFrame:
     return labs.select("objectid", "levelid", F.col("label_t").alias("label"))
 
 
-def labelled_chains(tables: dict[str, DataFrame]) -> DataFrame:
-    """Chains of valid objects with every node's level and three labels.
+def valid_labels(tables: dict[str, DataFrame]) -> DataFrame:
+    """Valid objects with their parent, level and three labels, materialized once.
 
-    Columns: ``objectid, chain`` with ``chain: array<struct<objectid, levelid, label_t, label_f, label_n>>``.
+    Columns: ``objectid, parentobjid, levelid, label_t, label_f, label_n``.
     """
+    from ..session import cut_lineage
+
     valid = valid_objects(tables["reestr_objects"], tables["adm_hierarchy"])
     labs = object_labels(tables, valid.select("objectid", "levelid"))
-    nodes = valid.select("objectid", "parentobjid").join(labs, "objectid")
+    return cut_lineage(valid.select("objectid", "parentobjid").join(labs, "objectid"))
+
+
+def labelled_chains(tables: dict[str, DataFrame], labelled: DataFrame | None = None) -> DataFrame:
+    """Chains of valid objects with every node's level and three labels.
+
+    Columns: ``objectid, chain`` with ``chain: array<struct<objectid, levelid, label_t, label_f, label_n>>``.
+    """
+    nodes = labelled if labelled is not None else valid_labels(tables)
     return chains(nodes, ["objectid", "levelid", "label_t", "label_f", "label_n"])
 
 
@@ -271,13 +281,20 @@ def _styles_outer(ids: DataFrame, styled: DataFrame) -> DataFrame:
 
 
 def address_formats(tables, chained: DataFrame | None = None) -> DataFrame:
-    """Addresses of every valid object in the nine formats: ``objectid, fmt, address``."""
-    chained = chained if chained is not None else labelled_chains(tables)
+    """Addresses of every valid object in the nine formats: ``objectid, fmt, address``.
+
+    Format 9 is the object's own label: it needs validity only, so objects without
+    a chain (on or below a cycle) still have it.
+    """
+    if chained is None:
+        labelled = valid_labels(tables)
+        chained = labelled_chains(tables, labelled)
+        own_labels = labelled.select("objectid", F.col("label_t").alias("label"))
+    else:
+        own_labels = label_objects(tables).select("objectid", "label")
     per_fmt = [F.struct(F.lit(f).alias("fmt"), chain_address(F.col("chain"), "t", lv).alias("address")) for f, lv in FORMAT_LEVELS.items()]
     chained_rows = chained.select("objectid", F.explode(F.array(*per_fmt)).alias("_f")).select("objectid", "_f.fmt", "_f.address")
-    own = label_objects(tables).select(
-        "objectid", F.lit(OWN_LABEL_FORMAT).alias("fmt"), F.col("label").alias("address")
-    )
+    own = own_labels.select("objectid", F.lit(OWN_LABEL_FORMAT).alias("fmt"), F.col("label").alias("address"))
     out = chained_rows.unionByName(own)
     return out.where(F.col("address").isNotNull() & (F.col("address") != "")).select(
         "objectid", F.col("fmt").cast("int").alias("fmt"), "address"
