@@ -3,8 +3,8 @@
 Spark SQL functions cannot call themselves, so the recursive work is done once
 by the DataFrame jobs and the functions look results up in temporary views:
 
-* ``registry_address(objectid, fmt, abbr)`` -> string: the address in one of the
-  nine formats (abbr true, false or NULL for formats 1; true for 2-9).
+* ``registry_address(objectid, address_format, word_style)`` -> string: the address
+  in one of the nine formats (word style true, false or NULL for format 1; true for 2-9).
 * ``registry_descendants(objectid)`` -> table(objectid): the object and all below it.
 * ``registry_ancestors(objectid)`` -> table(objectid): the object and all above it.
 * ``registry_has_ancestor(objectid, ancestor_id)`` -> boolean, from stored paths.
@@ -50,10 +50,10 @@ def register_sql_functions(spark: SparkSession, tables: dict[str, DataFrame]) ->
     cut_lineage(Q.search_document(tables)).createOrReplaceTempView("registry_search_tokens")
 
     spark.sql(
-        """CREATE OR REPLACE TEMPORARY FUNCTION registry_address(oid BIGINT, fmt INT DEFAULT 1, abbr BOOLEAN DEFAULT true)
+        """CREATE OR REPLACE TEMPORARY FUNCTION registry_address(oid BIGINT, address_format INT DEFAULT 1, word_style BOOLEAN DEFAULT true)
         RETURNS STRING
         RETURN SELECT first(a.address) FROM registry_addresses a
-               WHERE a.objectid = oid AND a.fmt = coalesce(fmt, 1) AND a.abbr <=> abbr"""
+               WHERE a.objectid = oid AND a.fmt = coalesce(address_format, 1) AND a.abbr <=> word_style"""
     )
     spark.sql(
         """CREATE OR REPLACE TEMPORARY FUNCTION registry_descendants(oid BIGINT)
