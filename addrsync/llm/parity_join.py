@@ -29,6 +29,9 @@ Pieces leave them out where enough others remain. This steers the work; the resu
 PIECES = 1.3
 """Pieces of a sketch for each bit that may differ."""
 
+SKETCH_BITS = 2048
+"""Length of the short sketch kept for each text. It rules out most false pairs before their sets are read."""
+
 U64 = np.uint64
 
 
@@ -49,6 +52,15 @@ def set_digests(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple((s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums)
 
 
+def short_sketches(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A sketch of fixed length for each set: every member flips one bit."""
+    texts = len(first) - 1
+    flips = np.repeat(np.arange(texts), np.diff(first)) * SKETCH_BITS + (mix(hashes) >> U64(53)).astype(np.int64)
+    bits = np.bincount(flips, minlength=texts * SKETCH_BITS).astype(np.uint8) & 1
+    packed = np.packbits(bits).tobytes()
+    return [packed[i : i + SKETCH_BITS // 8] for i in range(0, len(packed), SKETCH_BITS // 8)]
+
+
 def _piece_keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of each text, with its index: pieces of its sketch, or single shingles where pieces are too few."""
     sizes = np.diff(first)
@@ -111,9 +123,10 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
         for batch in text_chunks(batches):
             hashes, first = shingle_sets(batch, width)
             columns = [batch.column("doc_id"), pa.array(np.diff(first)), *map(pa.array, set_digests(hashes, first))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "d1", "d2"])
+            columns.append(pa.array(short_sketches(hashes, first), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "d1", "d2", "sketch"])
 
-    return docs.mapInArrow(digest, "doc_id long, n_shingles long, d1 long, d2 long")
+    return docs.mapInArrow(digest, "doc_id long, n_shingles long, d1 long, d2 long, sketch binary")
 
 
 def _piece_table(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -167,32 +180,56 @@ def _pairs(reach: int, percent: int):
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, lead, mixed = None, None, False
+        columns = ("key", "node", "size", "component")
+        # Of the key that the last batch ended with: its first rows, its number of rows, its least and greatest component.
+        lead, seen, low, high = np.zeros((0, 4), dtype=np.int64), 0, 0, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, rows = batch.column("key").to_numpy(), np.stack([batch.column(c).to_numpy() for c in ("node", "size", "component")], 1)
-            cuts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
-            found = []
-            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-                group = rows[start:end]
-                if keys[start] != key:
-                    key, lead, mixed, total = keys[start], group[:reach], False, 0
-                elif len(lead) < reach:
-                    lead = np.concatenate([lead, group[: reach - len(lead)]])
-                total += len(group)
-                for one in lead:
-                    other = group[(group[:, 2] != one[2]) & (100 * np.minimum(one[1], group[:, 1]) >= percent * np.maximum(one[1], group[:, 1]))]
-                    found.append(np.stack([np.minimum(one[0], other[:, 0]), np.maximum(one[0], other[:, 0])], 1))
-                if total > reach and not mixed and (group[:, 2] != lead[0, 2]).any():
-                    mixed = True
-                    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names=["a", "b"])
+            rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in columns], 1)
+            old = len(lead) if len(lead) and lead[0, 0] == rows[0, 0] else 0
+            rows = np.concatenate([lead[:old], rows])
+            starts = np.flatnonzero(np.r_[True, rows[1:, 0] != rows[:-1, 0]])
+            ends = np.r_[starts[1:], len(rows)]
+            start = np.repeat(starts, ends - starts)
+            place = np.arange(len(rows)) - start
+            found = [np.zeros((0, 2), dtype=np.int64)]
+            for k in range(min(reach, int(place.max()))):
+                later = np.flatnonzero(place > k)
+                one, other = rows[start[later] + k], rows[later]
+                alike = 100 * np.minimum(one[:, 2], other[:, 2]) >= percent * np.maximum(one[:, 2], other[:, 2])
+                alike &= (one[:, 3] != other[:, 3]) & (later >= old)
+                found.append(np.sort(np.stack([one[alike, 1], other[alike, 1]], 1), axis=1))
             both = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+            a, b = pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())
+            least, most = (f.reduceat(rows[:, 3], starts) for f in (np.minimum, np.maximum))
+            count = ends - starts
+            if old:
+                least[0], most[0], count[0] = min(least[0], low), max(most[0], high), count[0] - old + seen
+            if ((least < most) & (count > reach + 1)).any():
+                a, b = (pa.concat_arrays([x, pa.nulls(1, pa.int64())]) for x in (a, b))
+            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
+            lead, seen, low, high = rows[starts[-1] :][:reach], count[-1], least[-1], most[-1]
 
     return pairs
 
 
+def _close_sketches(members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose short sketches differ in no more bits than the sets of similar texts may."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
+            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * batch.column("n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    known = members.select("doc_id", "n_shingles", "sketch")
+    left = pairs.join(known.toDF("a", "na", "x"), "a")
+    both = left.join(known.toDF("b", "nb", "y"), "b").select("a", "b", "x", "y", (F.col("na") + F.col("nb")).alias("n"))
+    return both.mapInArrow(close, "a long, b long")
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
     wanted = membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
@@ -239,16 +276,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     pieces = pieces.repartition(F.col("key")).sortWithinPartitions("key").mapInArrow(_shared, pieces.schema)
     pieces = cut_lineage(pieces)
     components = connected_components(edges)
-    reach = 1
+    # At first each text is only held against the nearest candidate, which joins most groups. Then come
+    # the candidates left between groups, from ever more rows of a key, until every key is through.
+    reach, first = 1, True
     while True:
         labels = components.withColumnRenamed("id", "node")
         labelled = pieces.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         ordered = labelled.select("key", "size", "node", "component").repartition(F.col("key")).sortWithinPartitions("key", "size", "node")
         found = cut_lineage(ordered.mapInArrow(_pairs(reach, percent), "a long, b long").distinct())
-        edges = edges.union(_verified(docs, found.filter("a is not null"), width, percent))
+        close = _close_sketches(members, found.filter("a is not null"), percent)
+        if first:
+            close = close.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        edges = edges.union(cut_lineage(_verified(docs, cut_lineage(close), width, percent)))
         components = connected_components(edges)
-        if found.filter("a is null").isEmpty():
+        if not first and found.filter("a is null").isEmpty():
             break
-        reach *= 16
+        reach, first = reach * 16, False
     result = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
