@@ -16,6 +16,7 @@ from addrsync.llm.parity_join import near_duplicates
 from addrsync.llm.piece_codec import encode_pieces
 from addrsync.llm.private_terms import KINDS, PATTERNS, private_spans, span_list
 from addrsync.llm.quality_votes import judge_quality
+from addrsync.llm.restaurant_lm import score_texts
 from addrsync.llm.token_counts import token_counts
 from addrsync.session import read_table
 
@@ -51,6 +52,11 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_digests(encode_pieces(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model")))
 
 
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document under the language model, beside that from word frequencies."""
+    return score_texts(read_table(spark, sf_dir, "documents"))
+
+
 def document_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 clean but poor, 2 good."""
     labels = read_table(spark, sf_dir, "labels")
