@@ -43,10 +43,9 @@ def _cut(links: DataFrame) -> tuple[DataFrame, tuple]:
     return cut_lineage(links.observe(seen, F.count("*").alias("rows"), digest)), (seen.get["rows"], seen.get["digest"])
 
 
-def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size that holds every value of ``column``, and by chance a few others."""
-    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS)) + 1
-    pages = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("page"))
+def membership_filter(places: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits ``place`` set; values that share a bit are not told apart."""
+    pages = places.select((F.col("place") + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("page"))
     bits = np.zeros(FILTER_BITS // 8 + _PAGE_BITS // 8, dtype=np.uint8)
     for row in pages.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect():
         at = (row["page"] - 1) * _PAGE_BITS // 8
@@ -54,6 +53,11 @@ def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
     return bits
 
 
+def place_of(column: str):
+    """The bit that stands for an id."""
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS)).alias("place")
+
+
 def maybe_member(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which places (``pmod(xxhash64(value), FILTER_BITS)``) are set."""
+    """Which places are set."""
     return bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from addrsync.llm.components import FILTER_BITS, connected_components, maybe_member, membership_filter
+from addrsync.llm.components import connected_components, maybe_member, membership_filter, place_of
 from addrsync.llm.words import mix, shingle_hashes, text_bytes, text_chunks, word_hashes
 from addrsync.session import cut_lineage
 
@@ -232,7 +232,7 @@ def _close_sketches(members: DataFrame, pairs: DataFrame, percent: int) -> DataF
 
 def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
-    wanted = membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+    wanted = membership_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place_of("id")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -251,8 +251,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
                 alike.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")
-    known = docs.filter("doc_id is not null").select("doc_id", "text", place).mapInArrow(sets, "id long, members binary")
+    known = docs.filter("doc_id is not null").select("doc_id", "text", place_of("doc_id")).mapInArrow(sets, "id long, members binary")
     known = cut_lineage(known)
     left = pairs.join(known.toDF("a", "set_a"), "a")
     return left.join(known.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")

@@ -16,6 +16,7 @@ from addrsync.llm.parity_join import near_duplicates
 from addrsync.llm.piece_codec import encode_pieces
 from addrsync.llm.private_terms import KINDS, PATTERNS, private_spans, span_list
 from addrsync.llm.quality_votes import judge_quality
+from addrsync.llm.repeat_index import remove_repeats
 from addrsync.llm.restaurant_lm import score_texts
 from addrsync.llm.token_counts import token_counts
 from addrsync.session import read_table
@@ -38,6 +39,12 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_BUDGET).alias("over_limit"), "n_kept_chars")
 
 
+def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    left = remove_repeats(read_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha(F.col("kept")).alias("kept_sha256"))
+
+
 def piece_digests(coded: DataFrame) -> DataFrame:
     """Encoded texts as token counts and digests of their ids and of the text they decode to."""
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha(F.array_join("ids", " ")).alias("ids_sha256"), _sha(F.col("decoded")).alias("decoded_sha256"))
