@@ -29,7 +29,7 @@ Pieces leave them out where enough others remain. This steers the work; the resu
 PIECES = 1.3
 """Pieces of a sketch for each bit that may differ."""
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 """Length of the short sketch kept for each text. It rules out most false pairs before their sets are read."""
 
 U64 = np.uint64
@@ -55,7 +55,7 @@ def set_digests(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.n
 def short_sketches(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
     """A sketch of fixed length for each set: every member flips one bit."""
     texts = len(first) - 1
-    flips = np.repeat(np.arange(texts), np.diff(first)) * SKETCH_BITS + (mix(hashes) >> U64(53)).astype(np.int64)
+    flips = np.repeat(np.arange(texts), np.diff(first)) * SKETCH_BITS + (mix(hashes) % U64(SKETCH_BITS)).astype(np.int64)
     bits = np.bincount(flips, minlength=texts * SKETCH_BITS).astype(np.uint8) & 1
     packed = np.packbits(bits).tobytes()
     return [packed[i : i + SKETCH_BITS // 8] for i in range(0, len(packed), SKETCH_BITS // 8)]
@@ -173,9 +173,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _pairs(reach: int, percent: int):
+def _pairs(done: int, reach: int, percent: int):
     """For rows sorted by key and size: pairs of each row with the first ``reach`` of its key, if in other components.
 
+    The first ``done`` of them have had their turn.
+
     A row with a null ``a`` says that some key has more rows than that.
     """
 
@@ -194,7 +196,7 @@ def _pairs(reach: int, percent: int):
             start = np.repeat(starts, ends - starts)
             place = np.arange(len(rows)) - start
             found = [np.zeros((0, 2), dtype=np.int64)]
-            for k in range(min(reach, int(place.max()))):
+            for k in range(done, min(reach, int(place.max()))):
                 later = np.flatnonzero(place > k)
                 one, other = rows[start[later] + k], rows[later]
                 alike = 100 * np.minimum(one[:, 2], other[:, 2]) >= percent * np.maximum(one[:, 2], other[:, 2])
@@ -277,19 +279,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     components = connected_components(edges)
     # At first each text is only held against the nearest candidate, which joins most groups. Then come
     # the candidates left between groups, from ever more rows of a key, until every key is through.
-    reach, first = 1, True
+    done, reach = 0, 1
     while True:
         labels = components.withColumnRenamed("id", "node")
         labelled = pieces.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         ordered = labelled.select("key", "size", "node", "component").repartition(F.col("key")).sortWithinPartitions("key", "size", "node")
-        found = cut_lineage(ordered.mapInArrow(_pairs(reach, percent), "a long, b long").distinct())
+        found = cut_lineage(ordered.mapInArrow(_pairs(done, reach, percent), "a long, b long").distinct())
         close = _close_sketches(members, found.filter("a is not null"), percent)
+        first = reach == 1
         if first:
             close = close.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
         edges = edges.union(cut_lineage(_verified(docs, cut_lineage(close), width, percent)))
         components = connected_components(edges)
         if not first and found.filter("a is null").isEmpty():
             break
-        reach, first = reach * 16, False
+        done, reach = 0 if first else reach, reach * 32
     result = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
