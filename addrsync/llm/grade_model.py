@@ -24,7 +24,8 @@ RATED_ROWS = 20_000
 
 STEPS = 150
 RATE = 0.05
-DECAY = 2e-3
+PENALTY = 1.0
+"""Pull of every weight towards 0, against ratings that each count 1."""
 
 _MARKS = np.frombuffer(b"#*$%&|<>!", dtype=np.uint8)
 
@@ -81,7 +82,7 @@ def fit_grades(slots: np.ndarray, first: np.ndarray, grades: np.ndarray) -> tupl
         moved = np.cumsum(at_cut[::-1])[::-1]
         slope[1 << SLOT_BITS :] = moved * np.concatenate([[1], np.diff(cuts)])
         slope /= max(len(grades), 1)
-        slope[: 1 << SLOT_BITS] -= DECAY * weights / 10
+        slope[: 1 << SLOT_BITS] -= PENALTY * weights / max(len(grades), 1)
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         params = params + RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
