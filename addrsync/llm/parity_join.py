@@ -32,6 +32,9 @@ PIECES = 1.3
 SKETCH_BITS = 1024
 """Length of the short sketch kept for each text. It rules out most false pairs before their sets are read."""
 
+MEMBER_BYTES = 6
+"""Bytes of each shingle's hash that travel to the last comparison of two sets."""
+
 U64 = np.uint64
 
 
@@ -129,29 +132,22 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(digest, "doc_id long, n_shingles long, d1 long, d2 long, sketch binary")
 
 
-def _piece_table(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``key``, ``size``, ``node``: the join keys of every distinct set, once for each task that holds it."""
+def _piece_table(docs: DataFrame, width: int, percent: int, common: np.ndarray, chosen_ids: np.ndarray) -> DataFrame:
+    """``key``, ``size``, ``node``: the join keys of every distinct set.
+
+    ``chosen_ids`` filters the document that stands for each set. By chance it lets some
+    copies through, which costs a little work and changes nothing.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()
         for batch in text_chunks(batches):
+            batch = batch.filter(pa.array(maybe_member(chosen_ids, batch.column("place").to_numpy())))
             hashes, first = shingle_sets(batch, width)
-            digests = list(zip(*(d.tolist() for d in set_digests(hashes, first)), strict=True))
-            fresh = np.zeros(len(digests), dtype=bool)
-            for i, d in enumerate(digests):
-                if d not in seen:
-                    seen.add(d)
-                    fresh[i] = True
-            fresh &= ~np.asarray(batch.column("doc_id").is_null())
-            sizes = np.where(fresh, np.diff(first), 0)
-            chosen = np.repeat(fresh, np.diff(first))
-            found, text = _piece_keys(hashes[chosen], np.concatenate([[0], np.cumsum(sizes)]), common, percent)
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(sizes[text].astype(np.int32)), pa.array(ids[text])], names=["key", "size", "node"]
-            )
-
-    return docs.mapInArrow(keys, "key long, size int, node long")
+            found, text = _piece_keys(hashes, first, common, percent)
+            sizes, ids = np.diff(first).astype(np.int32), batch.column("doc_id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found.view(np.int64), sizes[text], ids[text])], names=["key", "size", "node"])
+
+    return docs.filter("doc_id is not null").select("doc_id", "text", place_of("doc_id")).mapInArrow(keys, "key long, size int, node long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,21 +236,23 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
         for batch in text_chunks(batches):
             batch = batch.filter(pa.array(maybe_member(wanted, batch.column("place").to_numpy())))
             hashes, first = shingle_sets(batch, width)
-            data = [hashes[i:j].tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
+            short = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :MEMBER_BYTES]
+            data = [short[i:j].tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(data, pa.binary())], names=["id", "members"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
             for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), U64), np.frombuffer(y.as_buffer(), U64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+                short = np.frombuffer(x.as_py() + y.as_py(), np.uint8).reshape(-1, MEMBER_BYTES)
+                both = np.zeros((len(short), 8), np.uint8)
+                both[:, 8 - MEMBER_BYTES :] = short
+                both = np.sort(both.view(">u8").ravel().astype(U64), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 alike.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     known = docs.filter("doc_id is not null").select("doc_id", "text", place_of("doc_id")).mapInArrow(sets, "id long, members binary")
-    known = cut_lineage(known)
     left = pairs.join(known.toDF("a", "set_a"), "a")
     return left.join(known.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
 
@@ -273,7 +271,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     classes = members.filter("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("b"))
     edges = members.join(classes, ["n_shingles", "d1", "d2"]).filter("doc_id > b").select(F.col("doc_id").alias("a"), "b")
     edges = cut_lineage(edges)
-    pieces = _piece_table(docs, width, percent, _common_shingles(docs, width))
+    chosen = membership_filter(classes.select(place_of("b")))
+    pieces = _piece_table(docs, width, percent, _common_shingles(docs, width), chosen)
     pieces = pieces.repartition(F.col("key")).sortWithinPartitions("key").mapInArrow(_shared, pieces.schema)
     pieces = cut_lineage(pieces)
     components = connected_components(edges)
