@@ -275,7 +275,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     pieces = _piece_table(docs, width, percent, _common_shingles(docs, width), chosen)
     pieces = pieces.repartition(F.col("key")).sortWithinPartitions("key").mapInArrow(_shared, pieces.schema)
     pieces = cut_lineage(pieces)
-    components = connected_components(edges)
+    components = edges.toDF("id", "component")
     # At first each text is only held against the nearest candidate, which joins most groups. Then come
     # the candidates left between groups, from ever more rows of a key, until every key is through.
     done, reach = 0, 1
