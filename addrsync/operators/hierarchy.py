@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, cut_lineage_counted
 
-MAX_ROUNDS = 10_000
 HOT_KEY_ROWS = 1_000_000
 """A join key with more rows than this is split over several salt buckets."""
 
@@ -116,7 +115,7 @@ def valid_objects(reestr_objects: DataFrame, adm_hierarchy: DataFrame) -> DataFr
     return active_registry(reestr_objects).join(chosen_edges(adm_hierarchy), "objectid")
 
 
-def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def chains(nodes: DataFrame, payload: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Root-to-node chains through eligible nodes.
 
     ``nodes`` holds the eligible nodes: ``objectid, parentobjid`` plus ``payload``
@@ -138,11 +137,7 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS, h
     roots = node.join(eligible, node.parentobjid == eligible._eid, "left_anti")
     frontier = cut_lineage(roots.select("objectid", F.array("_p").alias("chain")))
     levels = [frontier]
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("hierarchy deeper than the round limit")
         probe = salting.probe(frontier.select(F.col("objectid").alias("_par"), "chain"), "_par")
         nxt = by_parent.join(probe, (by_parent.parentobjid == F.col("_par")) & (by_parent._salt == F.col("_psalt")))
         nxt, n = cut_lineage_counted(nxt.select("objectid", F.concat("chain", F.array("_p")).alias("chain")))
@@ -156,7 +151,7 @@ def chains(nodes: DataFrame, payload: list[str], max_rounds: int = MAX_ROUNDS, h
     return out
 
 
-def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def closure(seeds: DataFrame, steps: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """All (seed, objectid) pairs reachable from ``seeds`` along ``steps``.
 
     ``seeds``: ``seed, objectid`` start pairs (included in the result).
@@ -171,11 +166,7 @@ def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS, ho
     steps = cut_lineage(salting.static.repartition("src", "_salt"))
     parts = [cut_lineage(seeds.select("seed", "objectid").distinct())]
     frontier = parts[0]
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("closure did not converge within the round limit")
         probe = salting.probe(frontier, "objectid")
         step = probe.join(steps, (probe.objectid == steps.src) & (F.col("_psalt") == steps._salt))
         new = step.select("seed", F.col("dst").alias("objectid")).distinct()
@@ -192,9 +183,9 @@ def closure(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS, ho
     return out
 
 
-def reach(seeds: DataFrame, steps: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reach(seeds: DataFrame, steps: DataFrame) -> DataFrame:
     """Objects reachable from a set of ``objectid`` seeds along ``src -> dst`` steps (no seed column)."""
-    pairs = closure(seeds.select(F.lit(0).cast("bigint").alias("seed"), "objectid"), steps, max_rounds)
+    pairs = closure(seeds.select(F.lit(0).cast("bigint").alias("seed"), "objectid"), steps)
     return pairs.select("objectid")
 
 

@@ -300,10 +300,7 @@ def archive_to_lines(spark, base):
 
 
 def xml_records(spark, base):
-    lines = _tables(spark, base)["archive_lines"]
-    out = scratch_dir(spark, "unpacked")
-    AR.unpack_members(lines, out)
-    return AR.read_unpacked(spark, out, AR.record_attributes(lines))
+    return AR.numbered_records(_tables(spark, base)["archive_lines"])
 
 
 def release_manifest(spark, base):

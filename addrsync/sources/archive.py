@@ -12,7 +12,7 @@ runs inside whole-stage code generation and scales with the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Members whose names contain any of these are never loaded: normative
@@ -123,68 +123,20 @@ def xml_records(spark, paths, row_tag: str, attributes: list[str], base_path: st
     return df.select(F.input_file_name().alias("path"), *extra, F.map_from_entries(present).alias("attrs"))
 
 
-RECORD_TAG_PATTERN = r"^\s*<([A-Za-z_][A-Za-z0-9_.-]*)\s"
+ORDINAL_BLOCK = 100_000
+"""Lines numbered together, so that a large member is not numbered by one task."""
 
 
-def unpack_members(archive_lines: DataFrame, out_dir: str) -> None:
-    """Write kept members as XML text files under ``tag=<record tag>/version_id=/archive=/member=``.
-
-    Lines keep their order. A member is range-split into slices of lines, so a
-    very large member is written by several tasks; each slice holds whole record
-    elements, which is all the XML reader needs.
-    """
-    lines = distinct_lines(archive_lines).where(is_kept_member(F.col("member")))
-    tags = (
-        lines.where(is_record_line(F.col("line")))
-        .select("version_id", "archive", "member", F.regexp_extract("line", RECORD_TAG_PATTERN, 1).alias("tag"))
-        .where(F.col("tag") != "")
-        .groupBy("version_id", "archive", "member")
-        .agg(F.min("tag").alias("tag"))
-    )
-    tagged = lines.join(tags, ["version_id", "archive", "member"])
-    key = ["tag", "version_id", "archive", "member", "line_no"]
-    out = tagged.repartitionByRange(*key).sortWithinPartitions(*key)
-    out.select("tag", "version_id", "archive", "member", F.col("line").alias("value")).write.partitionBy(
-        "tag", "version_id", "archive", "member"
-    ).text(out_dir)
-
-
-def read_unpacked(spark, out_dir: str, attributes_by_tag: dict[str, list[str]]) -> DataFrame:
-    """Records of members written by ``unpack_members``, parsed by Spark's XML reader.
-
-    ``attributes_by_tag`` names the attributes to read per record tag (a handful of
-    tags, one per table kind). Columns: ``version_id, archive, member, region, table, attrs``.
-    """
-    parts = []
-    for tag, attrs in sorted(attributes_by_tag.items()):
-        base = f"{out_dir.rstrip('/')}/tag={tag}"
-        recs = xml_records(spark, base, tag, attrs, base_path=base)
-        parts.append(
-            recs.select(
-                F.col("version_id").cast("bigint").alias("version_id"),
-                "archive",
-                "member",
-                member_region(F.col("member")).alias("region"),
-                member_table(F.col("member")).alias("table"),
-                "attrs",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def record_attributes(archive_lines: DataFrame) -> dict[str, list[str]]:
-    """Attribute names seen per record tag: bounded by the table kinds, not the data."""
-    lines = distinct_lines(archive_lines).where(is_kept_member(F.col("member")) & is_record_line(F.col("line")))
-    names = lines.select(
-        F.regexp_extract("line", RECORD_TAG_PATTERN, 1).alias("tag"), F.explode(F.map_keys(line_attributes(F.col("line")))).alias("attr")
-    ).where(F.col("tag") != "").distinct()
-    out: dict[str, list[str]] = {}
-    for r in names.collect():
-        out.setdefault(r["tag"], []).append(r["attr"])
-    return {t: sorted(a) for t, a in out.items()}
+def numbered_records(archive_lines: DataFrame) -> DataFrame:
+    """The records of ``archive_scan`` with ``ordinal``, their place among the records of their member."""
+    member = ["version_id", "archive", "member"]
+    records = archive_scan(archive_lines).withColumn("_block", F.floor(F.col("line_no") / ORDINAL_BLOCK))
+    blocks = records.groupBy(*member, "_block").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(*member).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*member, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*member, "_block").orderBy("line_no"))
+    numbered = records.join(blocks, [*member, "_block"]).withColumn("ordinal", F.col("_before") + place)
+    return numbered.select("version_id", "member", "table", "ordinal", "attrs")
 
 
 def archive_to_lines_frame(archive_lines: DataFrame) -> DataFrame:

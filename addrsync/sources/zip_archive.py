@@ -30,16 +30,18 @@ class MemberPartition(InputPartition):
 
 
 def split_elements(chunks):
-    """Yield XML markup pieces ending at each '>' from a stream of text chunks."""
-    rest = ""
+    """Yield XML markup pieces from a stream of text chunks, each up to a '>' outside quotes."""
+    rest, piece = "", ""
     for chunk in chunks:
-        rest += chunk
-        parts = rest.split(">")
+        parts = (rest + chunk).split(">")
         rest = parts.pop()
         for p in parts:
-            piece = (p + ">").strip()
-            if piece:
-                yield piece
+            piece += p + ">"
+            if not re.search("[\"']", re.sub("\"[^\"]*\"|'[^']*'", "", piece)):
+                if piece.strip():
+                    yield piece.strip()
+                piece = ""
+    rest = piece + rest
     if rest.strip():
         yield rest.strip()
 

@@ -37,10 +37,23 @@ def test_zip_round_trip(spark, small_dir):
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
 
 
-def test_unpacked_xml_gives_the_scanned_records(spark, small_dir):
+def test_records_are_numbered_within_their_member(spark, small_dir, monkeypatch):
+    from collections import defaultdict
+
     from addrsync.plans import queries
+    from addrsync.sources import archive
 
+    monkeypatch.setattr(archive, "ORDINAL_BLOCK", 7)
     got = queries.xml_records(spark, small_dir)
-    want = archive_scan(spark.read.parquet(os.path.join(small_dir, "archive_lines.parquet")))
-    key = lambda r: (r.version_id, r.archive, r.member, r.region, r.table, tuple(sorted(r.attrs.items())))
-    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    assert got.columns == ["version_id", "member", "table", "ordinal", "attrs"]
+    members = defaultdict(list)
+    for r in archive_scan(spark.read.parquet(os.path.join(small_dir, "archive_lines.parquet"))).collect():
+        members[r.version_id, r.member, r.table].append((r.line_no, sorted(r.attrs.items())))
+    want = {(*m, k): attrs for m, records in members.items() for k, (_, attrs) in enumerate(sorted(records), 1)}
+    assert {(r.version_id, r.member, r.table, r.ordinal): sorted(r.attrs.items()) for r in got.collect()} == want
+
+
+def test_markup_is_not_cut_inside_quotes():
+    from addrsync.sources.zip_archive import split_elements
+
+    assert list(split_elements(['<A N="x>', 'y" /><B', " M='>' />"])) == ['<A N="x>y" />', "<B M='>' />"]
