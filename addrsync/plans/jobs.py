@@ -70,7 +70,7 @@ def snapshot_load(store: RegistryStore, archive_lines: DataFrame, manifest: Data
     if version is None:
         return counts
     for name, df in rows.items():
-        store.append(name, df)
+        store.replace_regions(name, df)  # again after a stop: the same rows once
     store.replace_whole("sync_state", S.loaded_watermarks(state, version))
     return counts
 
