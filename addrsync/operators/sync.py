@@ -389,15 +389,13 @@ DICTIONARY_COLUMNS = [
 
 
 def replace_dictionaries(object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, plan: DataFrame) -> DataFrame:
-    """Dictionaries after applying the region-0 delta releases in ``plan`` (``version_id, seq``).
+    """Dictionaries after applying the region-0 releases in ``plan`` (``version_id, archive, seq``).
 
     A dictionary shipped in a release replaces the old one whole, even when its
     member is empty; the last release shipping it wins; absent ones are kept.
     """
-    members = archive_members(archive_lines).where(
-        (F.col("archive") == "delta") & (F.col("region") == 0) & F.col("table").isin(*DICTIONARIES)
-    )
-    shipped = members.join(F.broadcast(plan.select("version_id", "seq")), "version_id")
+    members = archive_members(archive_lines).where((F.col("region") == 0) & F.col("table").isin(*DICTIONARIES))
+    shipped = members.join(F.broadcast(plan.select("version_id", "archive", "seq")), ["version_id", "archive"])
     last = shipped.groupBy("table").agg(F.max("seq").alias("seq"))
     chosen = shipped.join(last, ["table", "seq"]).select("version_id", "archive", "member", F.col("table").alias("dict"))
     recs = scan.join(chosen.select("version_id", "archive", "member"), ["version_id", "archive", "member"], "left_semi")
@@ -408,12 +406,17 @@ def replace_dictionaries(object_types: DataFrame, archive_lines: DataFrame, scan
     return kept.select(*typed.columns).unionByName(typed)
 
 
-def dictionary_replace(object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, manifest: DataFrame, sync_state: DataFrame):
+def dictionary_replace(
+    object_types: DataFrame, archive_lines: DataFrame, scan: DataFrame, manifest: DataFrame, sync_state: DataFrame, load_full: bool = False
+):
     """Replace each dictionary shipped in region 0's pending deltas; advance region 0's watermark.
 
-    Returns ``(object_types, new_sync_state)``.
+    With ``load_full``, a region 0 that was never loaded starts from the newest full
+    release. Returns ``(object_types, new_sync_state)``.
     """
-    plan = pending_changes(manifest, sync_state).where((F.col("region") == 0) & (F.col("archive") == "delta"))
+    plan = pending_changes(manifest, sync_state).where(F.col("region") == 0)
+    if not load_full:
+        plan = plan.where(F.col("archive") == "delta")
     out = replace_dictionaries(object_types, archive_lines, scan, plan)
     applied = plan.groupBy("region").agg(F.max("version_id").alias("applied"))
     return out, advance_watermarks(sync_state, applied)

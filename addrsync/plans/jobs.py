@@ -42,10 +42,10 @@ def registry_init(store: RegistryStore, archive_lines: DataFrame, releases: Data
         ddl = ", ".join(f"`{c['column']}` {c['type']}" for c in cols if not (regional and c["column"] == "region"))
         if regional:
             ddl += ", `region` int"
-        store.create(table, ddl, regional)
+        store.create(table, ddl, ("region",) if regional else ())
     store.create("release_versions", "version_id bigint, export_date date, delta_url string, full_url string, "
-                 "first_fetched_at timestamp, delta_file string, full_file string", False)
-    store.create("sync_state", "region int, version_sync bigint", False)
+                 "first_fetched_at timestamp, delta_file string, full_file string")
+    store.create("sync_state", "region int, version_sync bigint")
     if store.table("sync_state").where("region = 0").isEmpty():
         store.append("sync_state", store.spark.createDataFrame([(0, None)], "region int, version_sync bigint"))
     return schema
@@ -55,7 +55,7 @@ def record_releases(store: RegistryStore, releases: DataFrame) -> DataFrame:
     """Append manifest entries above the known maximum; return the stored release table."""
     manifest = S.release_manifest(releases)
     if not store.exists("release_versions"):
-        store.create_like("release_versions", manifest, False)
+        store.create_like("release_versions", manifest)
     known = store.table("release_versions").agg(F.max("version_id")).first()[0] or 0
     store.append("release_versions", manifest.where(F.col("version_id") > F.lit(known)))
     return store.table("release_versions")
@@ -90,22 +90,30 @@ def delta_replay(store: RegistryStore, archive_lines: DataFrame, manifest: DataF
 
 def dictionary_replace(store: RegistryStore, archive_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     state = store.table("sync_state")
-    dicts, new_state = S.dictionary_replace(store.table("object_types"), archive_lines, archive_scan(archive_lines), manifest, state)
+    scan = archive_scan(archive_lines)
+    dicts, new_state = S.dictionary_replace(store.table("object_types"), archive_lines, scan, manifest, state, load_full=True)
     store.replace_whole("object_types", dicts)
     store.replace_whole("sync_state", new_state)
     return store.table("object_types")
 
 
 def registry_update(store: RegistryStore, archive_lines: DataFrame, releases: DataFrame, refresh_marts: bool = True) -> DataFrame:
-    """One update run; returns the sync state afterwards."""
-    before = cut_lineage(store.table("sync_state"))
+    """One update run; returns the sync state afterwards.
+
+    ``mart_state`` holds the watermarks that the marts were last built from. It changes
+    only after a build, so marts that a stopped run left behind are built by the next.
+    """
+    if refresh_marts and not store.exists("mart_state"):
+        store.create_like("mart_state", store.table("sync_state"))
+        store.replace_whole("mart_state", store.table("sync_state"))
     manifest = cut_lineage(record_releases(store, releases))
     snapshot_load(store, archive_lines, manifest)
     dictionary_replace(store, archive_lines, manifest)
     delta_replay(store, archive_lines, manifest)
     after = store.table("sync_state")
     if refresh_marts and store.exists("seed_catalog"):
-        mart_refresh(store, before)
+        mart_refresh(store, store.table("mart_state"))
+        store.replace_whole("mart_state", after)
     return after
 
 
@@ -142,7 +150,7 @@ def mart_build(store: RegistryStore) -> DataFrame:
         raise MartKeyViolation("repeated mart keys: " + ", ".join(str(r.asDict()) for r in violations.limit(20).collect()))
     for name, df in [("mart_objects", objects)] + list(entity.items()):
         if not store.exists(name):
-            store.create_like(name, df, False)
+            store.create_like(name, df)
         store.replace_whole(name, df)
     return store.table("mart_objects")
 

@@ -8,11 +8,13 @@ line, landed_at``) as a stream and do their work in ``foreachBatch``:
   (release, archive) partitions the batch touches, so the check costs the size of
   those releases, not of the whole table. A batch replayed after a failure finds
   its rows present and adds nothing, so restarts never duplicate a record.
-* ``start_delta_sync`` keeps landed lines, then for each region applies the
-  longest run of its pending releases (in version order) whose members have fully
-  landed, and writes the watermarks after the tables. A release that lands early
-  waits for the releases before it; one that lands twice is applied once,
-  because the watermark has moved past it.
+* ``start_delta_sync`` keeps landed lines, then for each region reaches the end of
+  the longest run of its pending releases (in version order) whose members have
+  fully landed, and writes the watermarks after the tables. A release that lands
+  early waits for the releases before it. A member may also land after its release
+  was applied. So a region's tables are always worked out from their rows before
+  the stream's first change and all lines landed since, which gives the same rows
+  for any order of arrival and any restart.
 
 Progress lives in the stream checkpoint plus the tables themselves, which is
 what makes both jobs safe to stop and restart at any point.
@@ -26,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..operators import sync as S
 from ..session import cut_lineage
-from ..sources.archive import archive_scan, distinct_lines, is_xml_member
+from ..sources.archive import archive_members, archive_scan, distinct_lines, is_xml_member
 from ..sources.store import REGIONAL, RegistryStore
 
 LINE_SCHEMA = StructType(
@@ -73,11 +75,7 @@ def _new_rows(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
 def append_records(batch: DataFrame, store: RegistryStore, table: str = "raw_records") -> None:
     """Append the records of a batch of lines, skipping keys already stored."""
     recs = archive_scan(batch)
-    if not store.exists(table):
-        store.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {store.name(table)} ({RAW_RECORD_DDL}) USING parquet "
-            f"PARTITIONED BY (version_id, archive) LOCATION '{store.root}/{table}'"
-        )
+    store.create(table, RAW_RECORD_DDL, ("version_id", "archive"))
     stored = store.table(table)
     new = cut_lineage(_new_rows(recs, stored, LINE_KEY))
     new.select(*stored.columns).write.insertInto(store.name(table))
@@ -98,11 +96,7 @@ def raw_records(store: RegistryStore, table: str = "raw_records") -> DataFrame:
 
 
 def keep_lines(batch: DataFrame, store: RegistryStore, table: str = "landed_lines") -> None:
-    if not store.exists(table):
-        store.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {store.name(table)} (member string, line_no bigint, line string, landed_at timestamp, "
-            f"version_id bigint, archive string) USING parquet PARTITIONED BY (version_id, archive) LOCATION '{store.root}/{table}'"
-        )
+    store.create(table, LINE_SCHEMA.toDDL(), ("version_id", "archive"))
     stored = store.table(table)
     new = cut_lineage(_new_rows(distinct_lines(batch), stored, LINE_KEY))
     new.select(*stored.columns).write.insertInto(store.name(table))
@@ -132,31 +126,54 @@ def ready_plan(manifest: DataFrame, state: DataFrame, ready: DataFrame) -> DataF
     )
 
 
-def apply_ready(store: RegistryStore, manifest: DataFrame, table: str = "landed_lines") -> DataFrame:
-    """Apply every ready pending release; tables first, watermarks last. Returns the plan applied."""
-    lines = store.table(table)
+def keep_start(store: RegistryStore, regions: list[int]) -> DataFrame:
+    """Copy the rows and watermarks of ``regions`` before their first change; returns all kept watermarks.
+
+    The watermark is written last. A region without one is copied again, and has not changed yet.
+    """
+    store.create("start_state", "region int, version_sync bigint")
+    known = {r["region"] for r in store.table("start_state").select("region").collect()}  # one row for each region
+    new = [r for r in regions if r not in known]
+    if new:
+        for name in REGIONAL:
+            store.copy_regions(name, f"start_{name}", new)
+        store.append("start_state", store.table("sync_state").where(F.col("region").isin(*new)))
+    return store.table("start_state")
+
+
+def apply_landed(store: RegistryStore, manifest: DataFrame, landed: DataFrame, table: str = "landed_lines") -> DataFrame:
+    """Bring every region up to date that has a newly complete release or late lines in ``landed``.
+
+    Tables are written first and watermarks last. Returns the releases newly applied.
+    """
+    lines = store.table(table).where(F.col("archive") == "delta")
     state = cut_lineage(store.table("sync_state"))
     plan = cut_lineage(ready_plan(manifest, state, complete_releases(lines)))
-    if plan.isEmpty():
+    start = keep_start(store, S.changed_regions(plan))
+    reached = S.advance_watermarks(state, plan.groupBy("region").agg(F.max("version_id").alias("applied")))
+    covered = S.pending_changes(manifest, start).join(reached, "region").where(F.col("version_id") <= F.col("version_sync"))
+    covered = cut_lineage(covered.select("region", "version_id", "archive", "seq"))
+    late = archive_members(landed).join(covered, ["region", "version_id", "archive"], "left_semi")
+    regions = S.changed_regions(plan.select("region").union(late.select("region")))
+    if not regions:
         return plan
+    covered = covered.where(F.col("region").isin(*regions))
+    versions = [r["version_id"] for r in covered.select("version_id").distinct().collect()]  # one row for each release
+    lines = lines.where(F.col("version_id").isin(*versions))
     scan = archive_scan(lines)
-    typed = store.tables(REGIONAL)
-    regional_plan = plan.where(F.col("region") != 0)
-    recs = cut_lineage(
-        scan.where(F.col("archive") == "delta").join(F.broadcast(regional_plan.select("region", "version_id", "seq")), ["region", "version_id"])
-    )
-    conformed = {name: cut_lineage(rows) for name, rows in S.conform_regional(recs, typed, keep=["seq"]).items()}
-    regions = S.changed_regions(regional_plan)
-    for name, base in typed.items():
-        if name in conformed and regions:
-            touched = base.where(F.col("region").isin(*regions))
-            store.replace_regions(name, S.replay(touched, conformed[name], S.merge_key(name)))
-    dict_plan = plan.where(F.col("region") == 0)
-    if not dict_plan.isEmpty():
-        dicts = S.replace_dictionaries(store.table("object_types"), lines, scan, dict_plan)
+    if regional := [r for r in regions if r != 0]:
+        typed = store.tables(REGIONAL)
+        recs = cut_lineage(scan.join(F.broadcast(covered.where("region != 0")), ["region", "version_id", "archive"]))
+        shipped = {S.REGIONAL_TARGETS.get(r["table"]) for r in recs.select("table").distinct().collect()}  # one row for each table
+        for name, rows in S.conform_regional(recs, typed, keep=["seq"]).items():
+            if name not in shipped:
+                continue
+            before = store.table(f"start_{name}").where(F.col("region").isin(*regional))
+            store.replace_regions(name, S.replay(before, cut_lineage(rows), S.merge_key(name)))
+    if 0 in regions:
+        dicts = S.replace_dictionaries(store.table("object_types"), lines, scan, covered.where("region = 0"))
         store.replace_whole("object_types", dicts)
-    applied = plan.groupBy("region").agg(F.max("version_id").alias("applied"))
-    store.replace_whole("sync_state", S.advance_watermarks(state, applied))
+    store.replace_whole("sync_state", reached)
     return plan
 
 
@@ -166,7 +183,7 @@ def start_delta_sync(lines: DataFrame, store: RegistryStore, manifest: DataFrame
 
     def batch(df, _id):
         keep_lines(df, store)
-        apply_ready(store, manifest)
+        apply_landed(store, manifest, df)
 
     w = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
