@@ -1,11 +1,13 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Every frequent word has a restaurant of the words seen after it; rare words share one.
-All of them order new tables from one parent, so a word unseen in one context is judged
-by how many contexts know it. Which words sit at how many tables is sampled by Gibbs
-sweeps, and predictions are averaged over the samples. To the context restaurants all
-rare words are one dish. Which of them it is, a further restaurant tells from their
-counts over the whole corpus.
+Every word has a restaurant of the words seen after it. All of them order new tables from
+one parent, so a word unseen in one context is judged by how many contexts know it. How
+many tables a word sits at in a context is sampled in rounds: each draws all of them
+beside the totals of the round before, and predictions use the averages.
+
+A pair of neighbours that was never seen has a probability that is one factor for the
+context times one for the word. Every token of a text is a context once and a word once,
+so a score is a sum over its tokens, plus what each pair seen in training adds.
 """
 
 from __future__ import annotations
@@ -14,19 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from addrsync.llm.words import text_bytes, text_chunks, word_hashes
-from addrsync.session import cut_lineage
+from addrsync.llm.words import mix, text_bytes, text_chunks, word_hashes
+from addrsync.session import cut_lineage, scratch_dir
 
-CONTEXTS = 1023
-"""Words with a restaurant of their own: the most frequent ones. It bounds the table of all contexts."""
+LISTED_WORDS, LISTED_PAIRS = 200_000, 2_000_000
+"""Frequent words and pairs whose values every task gets; those of all others are joined."""
 
-LISTED_WORDS = 200_000
-"""Frequent words whose counts every task gets; those of all others are joined."""
+ROUNDS, DRAWS = 3, 4
+"""Rounds of sampling, and draws in each. The first round only settles the totals."""
 
-SWEEPS, BURN_IN = 12, 4
 STRENGTH = 1.0
 END = np.uint64(0xE703_7ED1_A0B4_28DB)
 """Stands for the end of a text."""
@@ -39,19 +40,24 @@ def tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, first[1:], END), np.insert(owner, first[1:], np.arange(batch.num_rows))
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables taken by the customers of each dish, who come in one by one; ``opening`` weighs a new table."""
-    tables = np.ones(len(customers))
+def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
+    """Tables taken by the customers of each dish, who come in one by one; ``opening`` weighs a new table.
+
+    Chance depends on each dish's own seed alone, so the outcome is the same however the dishes are dealt out.
+    """
+    tables = np.ones(len(customers), np.int64)
     waiting, one_by_one = np.arange(len(customers)), 100
     for seated in range(1, one_by_one):
         waiting = waiting[customers[waiting] > seated]
         if not len(waiting):
             return tables
         new = opening[waiting]
-        tables[waiting] += rng.random(len(waiting)) * (seated - discount * tables[waiting] + new) < new
+        chance = (mix(seeds[waiting] + np.uint64(seated)) >> np.uint64(11)) * 2.0**-53
+        tables[waiting] += chance * (seated - discount * tables[waiting] + new) < new
     # New tables are rare and independent by now, so those of all later customers are drawn together.
-    later = opening[waiting] * np.log(np.maximum(customers[waiting] / one_by_one, 1))
-    tables[waiting] += rng.poisson(later)
+    waiting = waiting[customers[waiting] > one_by_one]
+    later = opening[waiting] * np.log(customers[waiting] / one_by_one)
+    tables[waiting] += np.array([np.random.default_rng(s).poisson(x) for s, x in zip(seeds[waiting].tolist(), later.tolist(), strict=True)], np.int64)
     return np.minimum(tables, customers)
 
 
@@ -61,41 +67,71 @@ def discount_of(counts: np.ndarray, times: np.ndarray) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.95))
 
 
-def context_model(context: np.ndarray, word: np.ndarray, count: np.ndarray, size: int, seed: int = 1) -> np.ndarray:
-    """log10 of the averaged probability of every word (column) in every context (row)."""
-    rng = np.random.default_rng(seed)
-    discount = discount_of(count, np.ones(len(count)))
-    tables = np.ones(len(count))
-    total = np.zeros((size, size))
-    served = np.bincount(context, count, size)
-    parent_tables = float(size)
-    for sweep in range(SWEEPS):
-        ordered = np.bincount(word, tables, size)
-        seats = np.where(ordered > 0, seat(ordered, np.full(size, (STRENGTH + discount * parent_tables) / size), discount, rng), 0)
-        parent_tables = seats.sum()
-        parent = (ordered - discount * seats + (STRENGTH + discount * parent_tables) / size) / (STRENGTH + ordered.sum())
-        opened = np.bincount(context, tables, size)
-        tables = seat(count, (STRENGTH + discount * (opened[context] - tables)) * parent[word], discount, rng)
-        if sweep >= BURN_IN:
-            opened = np.bincount(context, tables, size)
-            sample = ((STRENGTH + discount * opened) / (STRENGTH + served))[:, None] * parent
-            sample[context, word] += (count - discount * tables) / (STRENGTH + served[context])
-            total += sample
-    return np.log10(total / (SWEEPS - BURN_IN)).astype(np.float32)
-
-
-def rare_model(counts: np.ndarray, times: np.ndarray, seed: int = 2) -> tuple[np.ndarray, float]:
-    """log10 probability among rare words of one seen ``counts`` times (``times`` words were), and of an unseen one."""
-    if not len(counts):
-        return np.zeros(0), 0.0
-    rng = np.random.default_rng(seed)
-    discount, kinds, served = discount_of(counts, times), times.sum() + 1, float((counts * times).sum())
-    tables, draws = np.ones(len(counts)), 64
-    for _ in range(SWEEPS):
-        opening = (STRENGTH + discount * (tables * times).sum()) / kinds
-        tables = np.mean([seat(counts, np.full(len(counts), opening), discount, rng) for _ in range(draws)], axis=0)
-    new = (STRENGTH + discount * (tables * times).sum()) / kinds
-    return np.log10((counts - discount * tables + new) / (STRENGTH + served)), float(np.log10(new / (STRENGTH + served)))
+def histogram(table: DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of counts, largest first, and how many rows have each."""
+    found = table.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("times")).orderBy(F.desc("value")).toArrow()
+    return found.column("value").to_numpy(), found.column("times").to_numpy()
+
+
+def least_listed(counts: np.ndarray, times: np.ndarray, most: int) -> int:
+    """The smallest count that no more than ``most`` rows reach."""
+    fit = int((np.cumsum(times) <= most).sum())
+    return int(counts[fit - 1]) if fit else int(counts.max(initial=0)) + 1
+
+
+def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for two neighbours; ``PAIR_KEY`` is the same in SQL."""
+    return ((context << np.uint64(21)) | (context >> np.uint64(43))) ^ word
+
+
+PAIR_KEY = "(shiftleft(context, 21) | shiftrightunsigned(context, 43)) ^ word"
+
+
+def beside(pairs: DataFrame, words: DataFrame, least: int, key: str, value: Column) -> DataFrame:
+    """``pairs`` with a value of the word in column ``key``. Words seen ``least`` times go to every task, so none fills one."""
+    frequent, rare = (words.filter(F.col("c") >= least), words.filter(F.col("c") < least))
+    frequent, rare = (F.broadcast(frequent.select(F.col("word").alias(key), value)), rare.select(F.col("word").alias(key), value))
+    return pairs.join(frequent, key).unionByName(pairs.join(frequent, key, "left_anti").join(rare, key))
+
+
+def order_tables(words: DataFrame, repeated: DataFrame, more: Column, discount: float, parent_tables: float, kinds: int) -> tuple[DataFrame, float, float]:
+    """``words`` with their ``parent`` probability and the tables ``opened`` behind them; the parent's tables; an unseen word's probability.
+
+    ``more`` are the tables of each repeated pair beyond its first.
+    """
+    dishes = repeated.select("word", more.alias("ordered"), F.lit(0).alias("opened"))
+    extra = dishes.union(repeated.select("context", F.lit(0), more)).groupBy("word").agg(F.sum("ordered").alias("o"), F.sum("opened").alias("p"))
+    totals = words.join(extra, "word", "left").select(
+        "word", "c", (F.col("contexts") + F.coalesce("o", F.lit(0))).cast("double").alias("ordered"), (F.col("followers") + F.coalesce("p", F.lit(0))).cast("double").alias("opened")
+    )
+    opening = (STRENGTH + discount * parent_tables) / (kinds + 1)
+
+    def seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, ordered = (batch.column(c).to_numpy() for c in ("word", "ordered"))
+            taken = seat(ordered, np.full(len(ordered), opening), discount, mix(word.view(np.uint64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(taken.astype(float))], names=[*batch.schema.names, "seats"])
+
+    totals = cut_lineage(totals.mapInArrow(seats, "word long, c long, ordered double, opened double, seats double"))
+    served, taken = totals.agg(F.coalesce(F.sum("ordered"), F.lit(0.0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
+    share = (STRENGTH + discount * taken) / (kinds + 1)
+    parent = (F.col("ordered") - discount * F.col("seats") + share) / (STRENGTH + served)
+    return totals.select("word", "c", "opened", parent.alias("parent")), taken, share / (STRENGTH + served)
+
+
+def sample_tables(repeated: DataFrame, discount: float, turn: int) -> DataFrame:
+    """Draw the tables of every repeated pair anew: ``more`` has the last draw, ``kept`` the sum of all after the first round."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, n, more, kept, opened, parent = (batch.column(c).to_numpy() for c in ("context", "word", "n", "more", "kept", "opened", "parent"))
+            opening = (STRENGTH + discount * (opened - 1 - more)) * parent
+            seeds = mix(pair_key(context.view(np.uint64), word.view(np.uint64)))
+            draws = [seat(n, opening, discount, mix(seeds + np.uint64(DRAWS * turn + k))) - 1 for k in range(DRAWS)]
+            kept = kept + sum(draws) if turn else kept
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (context, word, n, draws[-1], kept))), names=["context", "word", "n", "more", "kept"])
+
+    return cut_lineage(repeated.mapInArrow(draw, "context long, word long, n long, more long, kept long"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -112,92 +148,95 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", held.alias("held_out"))
     train = docs.filter("not held_out").select("text")
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            found, count = np.unique(tokens(batch)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["word", "n"])
-
-    counts = cut_lineage(train.mapInArrow(words, "word long, n long").groupBy("word").agg(F.sum("n").alias("c")))
-    sizes = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
-    listed = counts.orderBy(F.desc("c"), "word").limit(LISTED_WORDS).toArrow()
-    hashes, count = (listed.column(c).to_numpy() for c in ("word", "c"))
-    size = min(CONTEXTS, len(hashes)) + 1  # the last one stands for all rare words
-    dish = np.minimum(np.arange(len(hashes)), size - 1)
-    order = np.argsort(hashes.view(np.uint64))
-    hashes, count, dish = hashes.view(np.uint64)[order], count[order], dish[order]
-
-    def look_up(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        """Tokens, their texts, their places in the list (-1: none), and the dishes before and at each."""
-        found, owner = tokens(batch)
-        if not len(hashes):
-            return found, owner, np.full(len(found), -1), *(np.zeros(len(found), np.int64),) * 2
-        at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-        at = np.where(hashes[at] == found, at, -1)
-        own = np.where(at >= 0, dish[at], size - 1)
-        end = dish[np.searchsorted(hashes, END)] if END in hashes else size - 1
-        return found, owner, at, np.r_[end, own[:-1]], own
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, dtype=np.int64)
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            _, _, _, before, own = look_up(batch)
-            total += np.bincount(before * size + own, minlength=size * size)
-        cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "n"])
-
-    cells = train.mapInArrow(pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow()
-    cell, n = (cells.column(c).to_numpy() for c in ("cell", "n"))
-    in_context = context_model(cell // size, cell % size, n.astype(float), size)
-
-    frequent = [int(h) for h in hashes[dish < size - 1].view(np.int64)]
-    rare = counts.join(F.broadcast(_column(docs, frequent)), "word", "left_anti")
-    kinds = rare.groupBy("c").agg(F.count("*").alias("times")).orderBy("c").toArrow()
-    seen, times = (kinds.column(c).to_numpy().astype(float) for c in ("c", "times"))
-    rare_log, new_log = rare_model(seen, times)
-    base_total = np.log10(sizes["tokens"] + 0.5 * (sizes["kinds"] + 1))
-    listed_rare = np.where(dish < size - 1, 0.0, np.interp(count, seen, rare_log) if len(seen) else 0.0)
-    listed_base = np.log10(count + 0.5) - base_total
+            word = tokens(batch)[0]
+            context = np.r_[END, word[:-1]]
+            _, at, count = np.unique(pair_key(context, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(word[at].view(np.int64)), pa.array(count)], names=["context", "word", "n"])
+
+    path = scratch_dir(docs.sparkSession, "word-pairs")
+    train.mapInArrow(neighbours, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n")).write.parquet(path)
+    pairs = docs.sparkSession.read.schema("context long, word long, n long").parquet(path)
+    sides = pairs.select("word", F.col("n").alias("c"), F.lit(1).alias("contexts"), F.lit(0).alias("followers"))
+    sides = sides.union(pairs.select("context", F.lit(0), F.lit(0), F.lit(1)))
+    words = cut_lineage(sides.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("c", "contexts", "followers"))))
+    counts, times = histogram(words, "c")
+    total, kinds, least_word = int((counts * times).sum()), int(times.sum()), least_listed(counts, times, LISTED_WORDS)
+    base_total = np.log10(total + 0.5 * (kinds + 1))
+    pair_counts = histogram(pairs, "n")
+    least_pair, discount = least_listed(*pair_counts, LISTED_PAIRS), discount_of(*pair_counts)
+    parent_discount = discount_of(*histogram(words, "contexts"))
+
+    repeated = pairs.filter("n > 1").withColumns({"more": F.lit(0).cast("long"), "kept": F.lit(0).cast("long")})
+    judged, parent_tables, unseen = order_tables(words, repeated, F.col("more"), parent_discount, kinds, kinds)
+    for turn in range(ROUNDS):
+        placed = beside(beside(repeated, judged, least_word, "context", F.col("opened")), judged, least_word, "word", F.col("parent"))
+        repeated = sample_tables(placed, discount, turn)
+        more = F.col("kept") / (DRAWS * (ROUNDS - 1)) if turn == ROUNDS - 1 else F.col("more")
+        judged, parent_tables, unseen = order_tables(words, repeated, more, parent_discount, parent_tables, kinds)
+
+    back_off = STRENGTH + discount * F.col("opened")
+    word_logs = judged.select(F.col("word").alias("key"), F.log10(F.col("parent") * back_off / (STRENGTH + F.col("c"))).alias("log"), "c")
+    tables = 1 + F.col("kept") / (DRAWS * (ROUNDS - 1))
+    seen = pairs.filter("n = 1").withColumn("kept", F.lit(0).cast("long")).unionByName(repeated.drop("more"))
+    seen = beside(beside(seen, judged, least_word, "context", back_off.alias("back_off")), judged, least_word, "word", F.col("parent"))
+    gain = F.log10(1 + (F.col("n") - discount * tables) / F.col("back_off") / F.col("parent"))
+    pair_logs = seen.select(F.expr(PAIR_KEY).alias("key"), gain.alias("log"), F.col("n").alias("c"))
+
+    def listed(logs: DataFrame, least: int) -> tuple[np.ndarray, ...]:
+        found = logs.filter(F.col("c") >= least).toArrow()
+        key, log, count = (found.column(c).to_numpy() for c in ("key", "log", "c"))
+        order = np.argsort(key.view(np.uint64))
+        return key.view(np.uint64)[order], log[order], count[order]
+
+    def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are listed, and the places of those that are."""
+        if not len(keys):
+            return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        known = keys[at] == wanted
+        return known, at[known]
+
+    word_keys, word_log, word_count = listed(word_logs, least_word)
+    pair_keys, pair_log, _ = listed(pair_logs, least_pair)
+    word_base = np.log10(word_count + 0.5) - base_total
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            found, owner, at, before, own = look_up(batch)
-            known, texts = at >= 0, batch.num_rows
-            log = in_context[before, own].astype(float)
-            base = np.zeros(len(found))
-            log[known] += listed_rare[at[known]]
-            base[known] = listed_base[at[known]]
+            (found, owner), texts = tokens(batch), batch.num_rows
+            pair = pair_key(np.r_[END, found[:-1]], found)
+            known, at = look_up(word_keys, found)
+            joined, pair_at = look_up(pair_keys, pair)
+            log, base = np.zeros(len(found)), np.zeros(len(found))
+            log[known], base[known] = word_log[at], word_base[at]
+            log[joined] += pair_log[pair_at]
             row = batch.column("row").to_numpy()
-            rest = ~known
-            # A row for each text, then one for each word that is not listed; the former have keys that match no word's count.
+            rest = int((~known).sum() + (~joined).sum())
+            # A row for each text, then one for each word (1) and each pair (2) that is not listed; the first have keys that match no other.
             columns = {
-                "word": np.r_[row ^ np.int64(0x5DEECE66D1234567), found[rest].view(np.int64)],
-                "row": np.r_[row, row[owner[rest]]],
-                "n": np.r_[np.zeros(texts, np.int64), np.ones(rest.sum(), np.int64)],
-                "tokens": np.r_[np.bincount(owner, minlength=texts), np.zeros(rest.sum(), np.int64)],
-                "known": np.r_[np.bincount(owner, known, texts).astype(np.int64), np.zeros(rest.sum(), np.int64)],
-                "base": np.r_[np.bincount(owner, base, texts), np.zeros(rest.sum())],
-                "log": np.r_[np.bincount(owner, log, texts), np.zeros(rest.sum())],
+                "key": np.r_[row ^ np.int64(0x5DEECE66D1234567), found[~known].view(np.int64), pair[~joined].view(np.int64)],
+                "row": np.r_[row, row[owner[~known]], row[owner[~joined]]],
+                "kind": np.repeat(np.arange(3), [texts, (~known).sum(), (~joined).sum()]),
+                "tokens": np.r_[np.bincount(owner, minlength=texts), np.zeros(rest, np.int64)],
+                "known": np.r_[np.bincount(owner, known, texts).astype(np.int64), np.zeros(rest, np.int64)],
+                "base": np.r_[np.bincount(owner, base, texts), np.zeros(rest)],
+                "log": np.r_[np.bincount(owner, log, texts), np.zeros(rest)],
             }
-            none = pa.nulls(int(rest.sum()))
+            none = pa.nulls(rest)
             about = [pa.concat_arrays([batch.column(c), none.cast(batch.column(c).type)]) for c in ("doc_id", "held_out")]
             yield pa.RecordBatch.from_arrays([*about, *map(pa.array, columns.values())], names=["doc_id", "held_out", *columns])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, held_out boolean, word long, row long, n long, tokens long, known long, base double, log double"
-    parts = docs.mapInArrow(score, schema)
-    logs = docs.sparkSession.createDataFrame([(int(c), float(x)) for c, x in zip(seen, rare_log, strict=True)], "c long, rare double")
-    joined = parts.join(counts.join(F.broadcast(logs), "c"), "word", "left")
-    alone = F.col("n") > 0
-    return joined.groupBy("row").agg(
+    parts = docs.mapInArrow(score, f"doc_id {id_type}, held_out boolean, key long, row long, kind long, tokens long, known long, base double, log double")
+    logs = word_logs.filter(F.col("c") < least_word).union(pair_logs.filter(F.col("c") < least_pair)).withColumnRenamed("log", "joined")
+    word = F.col("kind") == 1
+    return parts.join(logs, "key", "left").groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.max("held_out").alias("held_out"),
         F.sum("tokens").alias("n_tokens"),
-        F.sum(F.col("known") + F.when(alone & F.col("c").isNotNull(), 1).otherwise(0)).alias("n_known"),
-        F.lit(sizes["tokens"]).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + F.when(alone, F.log10(F.coalesce("c", F.lit(0)) + 0.5) - float(base_total)).otherwise(0)).alias("base_score"),
-        F.sum(F.col("log") + F.when(alone, F.coalesce("rare", F.lit(new_log))).otherwise(0)).alias("score"),
+        F.sum(F.col("known") + F.when(word & F.col("c").isNotNull(), 1).otherwise(0)).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        F.sum(F.col("base") + F.when(word, F.log10(F.coalesce("c", F.lit(0)) + 0.5) - float(base_total)).otherwise(0)).alias("base_score"),
+        F.sum(F.col("log") + F.coalesce("joined", F.when(word, float(np.log10(unseen))).otherwise(0))).alias("score"),
     ).drop("row")
-
-
-def _column(docs: DataFrame, values: list[int]) -> DataFrame:
-    return docs.sparkSession.createDataFrame([(v,) for v in values], "word long")

@@ -26,6 +26,19 @@ def test_scores(spark, prose, monkeypatch, listed):
     assert sum(r.score for r in rows if r.held_out) > 1.1 * sum(r.base_score for r in rows if r.held_out)
 
 
+@pytest.mark.parametrize("listed", [5, 200_000])
+def test_rare_words_keep_their_own_contexts(spark, monkeypatch, listed):
+    """Each of 1,500 made-up words is always followed by its partner, so swapped partners are far less likely."""
+    monkeypatch.setattr(restaurant_lm, "LISTED_WORDS", listed)
+    monkeypatch.setattr(restaurant_lm, "LISTED_PAIRS", listed)
+    held = [i for i in range(20_000) if zlib.crc32(str(i).encode()) % 5 == 1]
+    learned = [i for i in range(20_000) if zlib.crc32(str(i).encode()) % 5 != 1]
+    rows = [(learned[4 * k + j], f"left{k} right{k}") for k in range(1500) for j in range(4)]
+    rows += [(held[2 * k], f"left{k} right{k}") for k in range(1400, 1450)] + [(held[2 * k + 1], f"left{k} right{k + 1}") for k in range(1400, 1450)]
+    scores = {r.doc_id: r.score for r in restaurant_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(scores[held[2 * k]] > scores[held[2 * k + 1]] + 2 for k in range(1400, 1450))
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert restaurant_lm.score_texts(odd_docs).count() == odd_docs.count()
     assert restaurant_lm.score_texts(no_docs).count() == 0
