@@ -118,19 +118,18 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
     """Pairs of an entity and a term that reveals more than ``most`` of its information.
 
     An entity seen in a share p of all texts carries -log2 p bits. A term beside it
-    reveals log2(p(both) / (p(term) p(entity))) of them. Only pairs met in
+    reveals log2(p(both) / (p(term) p(entity))) of them. Copies of a text count once. Only pairs met in
     ``least_contexts`` different surroundings count, so copies of one passage prove nothing.
     """
-    pairs = mentions.groupBy("entity", "term", "context", "text_key").agg(F.count("*").alias("n"))
-    pairs = pairs.groupBy("entity", "term", "context").agg(F.count("*").alias("texts"))
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("texts").alias("both"), F.count("*").alias("contexts"))
+    pairs = mentions.groupBy("entity", "term").agg(F.countDistinct("text_key").alias("both"), F.countDistinct("context").alias("contexts"))
     pairs = cut_lineage(pairs.filter(F.col("contexts") >= least_contexts))
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    distinct = docs.select("text", F.xxhash64("text").alias("text_key")).dropDuplicates(["text_key"])
+    words = distinct.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     texts = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.count()
+    total = docs.select(F.xxhash64("text")).distinct().count()
     bits = F.log2(F.col("both") * F.lit(float(total)) / F.col("with_term") / F.col("with_entity"))
     known = pairs.join(texts, "term").join(entities, "entity")
     return known.filter(bits > most * F.log2(F.lit(float(total)) / F.col("with_entity"))).select("entity", "term")

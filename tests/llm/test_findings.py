@@ -34,6 +34,13 @@ def test_terms_that_give_an_entity_away_are_hidden(spark, prose):
     assert all(clean[i] == t for i, t in docs if i >= 100)
 
 
+def test_copies_of_a_text_do_not_hide_its_terms(spark, prose):
+    docs = [(i, f"{prose(9, i)} ask Zorblax at zb@mail.example {prose(9, 100 + i)}") for i in range(3)]
+    docs += [(1000 + i, docs[0][1]) for i in range(500)] + [(100 + i, prose(40, i) + " ask at") for i in range(600)]
+    clean = sanitise(spark.createDataFrame(docs, "doc_id long, text string")).filter("doc_id < 3 or doc_id >= 1000").collect()
+    assert len(clean) == 503 and not any("Zorblax" in r.text for r in clean)
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
     assert private_spans(odd_docs).count() == odd_docs.count()
     clean = sanitise(odd_docs)
