@@ -27,10 +27,10 @@ PATTERNS = {
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"\p{L}{3,}"
 CONTEXT_CHARS = 60
-"""Characters on either side of an entity whose words count as occurring with it."""
+"""Characters on either side of an entity whose words count as occurring with it. Terms are hidden beyond them too."""
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str | Column) -> Column:
     """Every match of ``pattern``: its first character, the one after its last, and its value."""
 
     def place(parts: Column) -> Column:
@@ -86,32 +86,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """One row for each term near an entity, with its place in the text."""
+    """One row for each term on one side of an entity. A word that the edge of the window cuts is left out."""
     entities = _spans_as(PATTERNS, lambda kind, s: F.struct(kind.alias("kind"), s.alias("span")))
-    near = found.filter(F.size(entities) > 0).select("doc_id", "text_key", "text", F.explode(entities).alias("entity"))
+    near = found.filter(F.size(entities) > 0).select("text_key", "text", F.explode(entities).alias("entity"))
     first, after = F.col("entity.span.first"), F.col("entity.span.after")
-    begin = F.greatest(first - CONTEXT_CHARS, F.lit(0))
-    sides = near.select(
-        "doc_id",
-        "text_key",
-        F.concat_ws(":", "entity.kind", F.lower("entity.span.value")).alias("entity"),
-        F.inline(
-            F.array(
-                F.struct(begin.alias("offset"), F.substring("text", begin + 1, first - begin).alias("side")),
-                F.struct(after.alias("offset"), F.substring("text", after + 1, F.lit(CONTEXT_CHARS)).alias("side")),
-            )
-        ),
-    )
-    terms = sides.select("*", F.explode(find_spans(F.col("side"), rf"(?<![\p{{L}}\p{{N}}@._-]){TERM}(?![\p{{L}}\p{{N}}@_-])")).alias("term"))
-    return terms.select(
-        "doc_id",
-        "text_key",
-        "entity",
-        F.xxhash64("side").alias("context"),
-        F.lower("term.value").alias("term"),
-        (F.col("offset") + F.col("term.first")).alias("first"),
-        (F.col("offset") + F.col("term.after")).alias("after"),
-    )
+    begin = F.greatest(first - CONTEXT_CHARS - 1, F.lit(0))
+    left, right = F.substring("text", begin + 1, first - begin), F.substring("text", after + 1, F.lit(CONTEXT_CHARS + 1))
+    left = F.when(begin > 0, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
+    right = F.when(F.char_length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
+    sides = near.select("text_key", F.concat_ws(":", "entity.kind", F.lower("entity.span.value")).alias("entity"), F.explode(F.array(left, right)).alias("side"))
+    terms = F.regexp_extract_all("side", F.lit(rf"(?<![\p{{L}}\p{{N}}@._-]){TERM}(?![\p{{L}}\p{{N}}@_-])"), F.lit(0))
+    return sides.select("text_key", "entity", F.xxhash64("side").alias("context"), F.explode(F.transform(terms, F.lower)).alias("term"))
+
+
+def _words() -> Column:
+    """A row for each different word of a text."""
+    return F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
 
 
 def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_contexts: int) -> DataFrame:
@@ -127,7 +117,7 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
         return pairs.select("entity", "term")
     entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     distinct = docs.select("text", F.xxhash64("text").alias("text_key")).dropDuplicates(["text_key"])
-    words = distinct.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    words = distinct.select(_words().alias("term"))
     texts = words.groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.select(F.xxhash64("text")).distinct().count()
     bits = F.log2(F.col("both") * F.lit(float(total)) / F.col("with_term") / F.col("with_entity"))
@@ -135,8 +125,16 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
     return known.filter(bits > most * F.log2(F.lit(float(total)) / F.col("with_entity"))).select("entity", "term")
 
 
+def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``text_key`` and all places of the given terms, for every text that has any."""
+    texts = docs.select("text", F.xxhash64("text").alias("text_key"))
+    held = texts.select("text_key", _words().alias("term")).join(terms, "term").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("held"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
+    return texts.join(held, "text_key").select("text_key", find_spans(F.col("text"), pattern).alias("term")).dropDuplicates(["text_key"])
+
+
 def private_spans(docs: DataFrame, most: float = 0.8, least_contexts: int = 3) -> DataFrame:
-    """Find personal data and the terms that disclose it.
+    """Find personal data and the terms that disclose it, the latter wherever they stand in any text.
 
     Returns one row for each row of ``docs``: ``doc_id``, ``text_key`` (a hash of the
     text) and an array of spans for each of ``KINDS``, in characters, the end exclusive.
@@ -146,12 +144,13 @@ def private_spans(docs: DataFrame, most: float = 0.8, least_contexts: int = 3) -
     found = find_personal_data(docs)
     spans = cut_lineage(found.select("doc_id", "text_key", *PATTERNS, F.when(_any(PATTERNS), F.col("text")).alias("text")))
     mentions = cut_lineage(_mentions(spans))
-    terms = disclosing_terms(docs, mentions, most, least_contexts)
-    added = mentions.join(terms, ["entity", "term"]).groupBy("text_key")
-    span = F.struct("first", "after", F.col("term").alias("value"))
-    added = added.agg(F.array_sort(F.collect_set(span)).alias("term"))
+    terms = cut_lineage(disclosing_terms(docs, mentions, most, least_contexts).select("term").distinct())
     none = F.array().cast("array<struct<first:int,after:int,value:string>>")
-    return spans.drop("text").join(added, "text_key", "left").withColumn("term", F.coalesce("term", none))
+    if terms.isEmpty():
+        return spans.drop("text").withColumn("term", none)
+    entities = _spans_as(PATTERNS, lambda kind, s: s)
+    alone = F.filter("term", lambda t: ~F.exists(entities, lambda e: (e["first"] <= t["first"]) & (t["after"] <= e["after"])))
+    return spans.drop("text").join(find_terms(docs, terms), "text_key", "left").withColumn("term", F.coalesce(alone, none))
 
 
 def _any(kinds) -> Column:

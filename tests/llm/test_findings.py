@@ -41,6 +41,14 @@ def test_copies_of_a_text_do_not_hide_its_terms(spark, prose):
     assert len(clean) == 503 and not any("Zorblax" in r.text for r in clean)
 
 
+def test_terms_are_hidden_far_from_their_entity(spark, prose):
+    docs = [(i, f"{prose(9, i)} ask Zorblax at zb@mail.example {prose(40, 100 + i)} said ZORBLAX.") for i in range(6)]
+    docs += [(50, prose(30, 50) + " with Zorblax, alone")] + [(100 + i, prose(40, i) + " ask at said") for i in range(90)]
+    clean = {r.doc_id: r.text for r in sanitise(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert not any("zorblax" in t.lower() for t in clean.values())
+    assert clean[50] == docs[6][1].replace("Zorblax", "[TERM]") and all(clean[i] == t for i, t in docs if i >= 100)
+
+
 def test_personal_data_of_odd_rows(odd_docs, no_docs):
     assert private_spans(odd_docs).count() == odd_docs.count()
     clean = sanitise(odd_docs)
