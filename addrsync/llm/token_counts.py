@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -95,9 +96,35 @@ class PrefixCounts(dict):
             return ["".join(map(self.letters.__getitem__, w.encode())) for w in self.split(piece.lower())]
         return [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))]
 
-    def __missing__(self, piece: str) -> int:
+    def fresh(self, piece: str) -> int:
+        """Token count of a piece, worked out without keeping it."""
         rest = self.special.split(piece)
-        count = len(rest) - 1 + sum(self.word_counts(w)[-1] for part in rest if part for w in self.words(part))
+        return len(rest) - 1 + sum(self.word_counts(w)[-1] for part in rest if part for w in self.words(part))
+
+    def prefix_counts(self, piece: str) -> Iterator[int]:
+        """Token counts of all prefixes of a piece, from the empty one to the piece itself.
+
+        Each word is encoded once. Only where a prefix is not made of the same letters or
+        words as the piece (marks that join the letter before them, "'re", special tokens)
+        is it counted anew.
+        """
+        plain = self.library.normalizer.normalize_str(piece)
+        if len(plain) != len(piece) or not unicodedata.is_normalized("NFC", piece) or self.special.search(piece):
+            yield from (self.fresh(piece[:n]) for n in range(len(piece) + 1))
+            return
+        before = 0
+        yield before
+        for letters, (first, after) in self.library.pre_tokenizer.pre_tokenize_str(plain):
+            if after - first <= 3:
+                counts = [self.fresh(piece[first:n]) for n in range(first + 1, after + 1)]
+            else:
+                every = self.word_counts(letters, every=True)
+                counts = [every[end - 1] for end in accumulate(len(c.encode()) for c in plain[first:after])]
+            yield from (before + n for n in counts)
+            before += counts[-1]
+
+    def __missing__(self, piece: str) -> int:
+        count = self.fresh(piece)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[piece] = count
@@ -113,9 +140,7 @@ class PrefixCounts(dict):
         before = 0
         for k, total in enumerate(accumulate(map(self.__getitem__, pieces))):
             if total > budget:
-                piece = pieces[k]
-                fit = max((n for n in range(len(piece)) if before + self[piece[:n]] <= budget), default=0)
-                return starts[k] + fit
+                return starts[k] + max((n for n, count in enumerate(self.prefix_counts(pieces[k])) if before + count <= budget), default=0)
             before = total
         return len(text)
 

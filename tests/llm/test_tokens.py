@@ -34,6 +34,16 @@ def test_every_prefix_has_its_own_count(tokenizers):
     assert len(library.encode(text[: counts.cut(text, 4)], add_special_tokens=False).ids) <= 4
 
 
+def test_a_long_text_without_spaces_is_cut_in_one_pass(tokenizers):
+    counts = PrefixCounts(os.path.join(tokenizers, "word_bpe_49k.json"))
+    pieces = ["It's'we'REally!!'re,x", "漢字かな交じり文。テスト12", "naïveΣας-Ünïcödé½🎉🎉🎉🎉", "e\u0301te\u0301s", "!!<|endoftext|>a", "İstanbul", "각각각"]
+    for piece in pieces:
+        assert list(counts.prefix_counts(piece)) == [counts.fresh(piece[:n]) for n in range(len(piece) + 1)]
+    text = "漢字かな交じり文" * 12_000
+    kept = counts.cut(text, 1000)
+    assert counts.fresh(text[:kept]) <= 1000 < counts.fresh(text[: kept + 1]) and len(counts) == 1
+
+
 def test_no_rows(no_docs, tokenizers):
     assert token_counts(no_docs, os.path.join(tokenizers, "word_bpe_49k.json"), 5).count() == 0
     assert encode_pieces(no_docs, os.path.join(tokenizers, "piece_bpe_32k.model")).count() == 0
