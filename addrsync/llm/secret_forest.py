@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from addrsync.llm.private_terms import find_spans
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_=.-]{0,200}[0-9])[A-Za-z0-9+/_=.-]{12,}+"
+_NAMED = r"(?<=(?i:token|secret|passw|passwd|password|pwd|key|credential|credentials)[\"']?\x20?[=:]\x20?[\"']?)"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_.-])(?:(?=[A-Za-z+/_.-]{{0,200}}[0-9])[A-Za-z0-9+/_.-]{{12,}}+|{_NAMED}[A-Za-z0-9+/_.-]{{6,}}+)={{0,2}}"
+"""Values with a digit and 12 characters, and any of 6 that are assigned to a telling name. They begin after the "="."""
+
 NEAR_CHARS = 24
 LABELLED_ROWS = 20_000
 """Labelled findings that the forest is fitted on: those with the smallest hash, if there are more."""
@@ -35,7 +38,7 @@ KEYWORD = r"(?i)(token|secret|passw|pwd|api.?key|credential|auth|private)"
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``first``, ``after``, ``value`` and the surroundings of every candidate, one row each."""
     text = F.col("text")
-    spans = F.when(text.rlike("[0-9]"), find_spans(text, CANDIDATE))
+    spans = F.when(text.rlike("[0-9=:]"), find_spans(text, CANDIDATE))
     found = docs.select("doc_id", "text", F.explode(spans).alias("span"))
     begin = F.greatest(F.col("span.first") - NEAR_CHARS, F.lit(0))
     return found.select(
@@ -79,18 +82,16 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, least: float = 0.5, label
     them) and ``is_secret``. Returns one row for each candidate: ``doc_id``, ``first``
     and ``after`` (characters, the end exclusive), ``value``, ``probability`` and
     ``is_secret``. Null and empty texts have no candidates; repeated rows give theirs
-    again. Labels of one kind only make every candidate that kind, and without labels
-    every candidate is reported with a null probability.
+    again. Without labels of both kinds nothing can be judged, so every candidate is
+    reported with a null probability.
     """
     known = labelled.filter("value is not null and is_secret is not null")
     known = known.orderBy(F.xxhash64("value", "before", "behind"), "value", "before", "behind", "is_secret").limit(labelled_rows)
     known, names = candidate_traits(known.withColumn("label", F.col("is_secret").cast("double")))
     candidates, _ = candidate_traits(find_candidates(docs))
-    kinds = [r["label"] for r in known.select("label").distinct().collect()]
     place = ("doc_id", "first", "after", "value")
-    if len(kinds) < 2:
-        sure = F.lit(kinds[0] if kinds else None).cast("double")
-        return candidates.select(*place, sure.alias("probability"), F.coalesce(sure >= least, F.lit(True)).alias("is_secret"))
+    if known.select("label").distinct().count() < 2:
+        return candidates.select(*place, F.lit(None).cast("double").alias("probability"), F.lit(True).alias("is_secret"))
     gather = VectorAssembler(inputCols=names, outputCol="traits", handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="traits", labelCol="label", numTrees=40, maxDepth=8, seed=7)
     model = forest.fit(gather.transform(known))

@@ -70,6 +70,16 @@ def test_forest_tells_secrets_from_other_numbers(spark):
     assert len(found) == 40 and all(r.is_secret == (r.doc_id % 2 == 1) for r in found)
 
 
+def test_candidates_begin_after_their_name(spark):
+    """Made-up credentials: unquoted, short, without a digit, and with padding."""
+    texts = ["token=abcdefgh12345678 end", 'password = "hunter"', "secret: correcthorse", "key=QUJDREVGR0hJSktMTU5PUDEy=="]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.value for r in find_candidates(docs).collect()}
+    assert found == {0: "abcdefgh12345678", 1: "hunter", 2: "correcthorse", 3: "QUJDREVGR0hJSktMTU5PUDEy=="}
+    labelled = find_candidates(docs).selectExpr("value", "before", "behind", "false as is_secret")
+    assert all(r.probability is None for r in find_secrets(docs, labelled).collect())
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     none = find_candidates(no_docs).selectExpr("value", "before", "behind", "true as is_secret")
     assert all(r.is_secret and r.probability is None for r in find_secrets(odd_docs, none).collect())
