@@ -1,11 +1,13 @@
 import re
 from collections import defaultdict
 
+from addrsync.llm import repeat_index
 from addrsync.llm.components import connected_components
 from addrsync.llm.parity_join import near_duplicates
 from addrsync.llm.repeat_index import merge_transforms, remove_repeats, suffix_order
 
 import numpy as np
+import pytest
 
 
 def shingles(text):
@@ -70,7 +72,9 @@ def expected_rest(texts, length):
     return out
 
 
-def test_repeats_equal_brute_force(spark, prose):
+@pytest.mark.parametrize("crowded", [2, 10_000])
+def test_repeats_equal_brute_force(spark, prose, monkeypatch, crowded):
+    monkeypatch.setattr(repeat_index, "CROWDED", crowded)
     shared = prose(30, 5)
     texts = {k: prose(15, k) + shared[k : 150 + k] + prose(15, 50 + k) for k in range(20)}
     texts |= {30: "a" * 400, 31: "b" + "a" * 120, 32: "ab" * 100, 33: "xab" + "ab" * 60, 34: None, 35: "short", 36: texts[3], 37: "é" * 90, 38: "xé" + "é" * 40}
@@ -79,6 +83,19 @@ def test_repeats_equal_brute_force(spark, prose):
     assert found == expected_rest(texts, 50)
 
 
+def test_crowded_anchors_are_split_by_string(spark, prose, monkeypatch):
+    """One phrase between different words: its anchor is crowded, and no two of its strings are dealt out together unless equal."""
+    monkeypatch.setattr(repeat_index, "CROWDED", 20)
+    phrase = "quartz judges vow to fix my black"
+    docs = spark.createDataFrame([(k, f"{prose(12, k)} {phrase} {prose(12, 200 + k)}") for k in range(100)], "doc_id long, text string")
+    assert len(repeat_index._repeated_anchors(docs, 50)[1])
+    data = np.frombuffer(b"".join(f"{k:030d}{phrase}{k:030d}".encode() for k in (1, 2, 1)), np.uint8)
+    each = len(data) // 3
+    _, first, _, anchor, _ = repeat_index.single_strings(data, np.arange(3), np.arange(3) * each, np.full(3, each - 49), 50)
+    strings = [data[a : a + 50].tobytes() for a in first]
+    assert len(set(anchor.tolist())) == len(set(strings)) == len(set(zip(anchor.tolist(), strings, strict=True))) < len(strings)
+
+
 def test_merged_order_is_that_of_all_suffixes():
     texts = [b"banana", b"bandana", b"ananas"]
     shards = [np.frombuffer(b"".join(t + b"\0" for t in part), np.uint8) for part in (texts[:2], texts[2:])]
