@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from addrsync.llm.byte_codec import encode_bytes
 from addrsync.llm.grade_model import grade_texts
 from addrsync.llm.leak_search import find_leaks
 from addrsync.llm.parity_join import near_duplicates
@@ -19,6 +20,7 @@ from addrsync.llm.quality_votes import judge_quality
 from addrsync.llm.repeat_index import remove_repeats
 from addrsync.llm.restaurant_lm import score_texts
 from addrsync.llm.token_counts import token_counts
+from addrsync.llm.token_links import link_tokens
 from addrsync.session import read_table
 
 TOKEN_BUDGET = 2048
@@ -88,3 +90,18 @@ def document_private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     spans = private_spans(read_table(spark, sf_dir, "documents"))
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in (*PATTERNS, "term")]
     return spans.select("doc_id", *counts, _sha(span_list(PATTERNS)).alias("base_sha256"), span_list(KINDS).alias("spans"))
+
+
+def document_byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded by a byte-level vocabulary and decoded again."""
+    coded = encode_bytes(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return piece_digests(coded)
+
+
+def document_token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document's tokens of two vocabularies stand for each other."""
+    docs = read_table(spark, sf_dir, "documents")
+    links = link_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+    counts = [F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum"]
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha(F.col("groups")))
+    return links.select("doc_id", *counts, digest.alias("groups_sha256"))
