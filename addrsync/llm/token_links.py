@@ -11,7 +11,9 @@ over a tree.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,9 @@ PAGE_SLOTS = 1 << 16
 FAN_IN = 64
 """Groups that the first level of the sum deals vectors to."""
 
-MORE, BAR, END = ",", "|", ";"
-"""What follows an id in an alignment's text: another of its side, the other side, the next group."""
+CHUNK_BYTES = 8 << 20
+CACHED_STRETCHES = 600_000
+"""Distinct stretches of text whose links a task keeps in memory; it starts anew beyond them."""
 
 
 class PairHash:
@@ -79,10 +82,15 @@ class PairHash:
         return slots
 
 
-class Aligner:
-    """Encodes texts with both vocabularies and finds where their tokens end together."""
+class Aligner(dict):
+    """Aligns both vocabularies' tokens of short stretches of text; as a dict it numbers those seen before.
+
+    A stretch begins with a space, tab or line end after other than white space. No token of
+    either side crosses such a place, so a text's alignment is that of its stretches in a row.
+    """
 
     def __init__(self, ranks_path: str, model_path: str):
+        super().__init__()
         self.left, self.right = load_byte_codec(ranks_path), load_codec(model_path)
         library = self.right.library
         pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())]
@@ -90,65 +98,69 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
         self.lengths = tuple(np.array([len(t) for t in table]) for table in (self.left.tokens, self.right_bytes))
-
-    @functools.cached_property
-    def names(self) -> list[str]:
-        """Every id as text with what may follow it: left ids, then right ids, each three times."""
-        return [f"{i}{mark}" for lengths, other in zip(self.lengths, (BAR, END), strict=True) for mark in (MORE, other) for i in range(len(lengths))]
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of a space and the text on both sides; none if either does not give these bytes back."""
-        if not text:
-            return [], []
-        right = self.right.encode(text)
-        whole = b" " + text.encode()
-        if b"".join(map(self.right_bytes.__getitem__, right)) != whole:
-            return [], []
-        left = self.left.encode(" " + text)
-        return (left, right) if b"".join(map(self.left.tokens.__getitem__, left)) == whole else ([], [])
-
-    def align(self, texts: list[str | None]) -> Aligned:
-        return Aligned(self, [self.encode(t) for t in texts])
-
-
-class Aligned:
-    """Some texts' tokens end to end, and the last token of every group on both sides."""
-
-    def __init__(self, aligner: Aligner, coded: list[tuple[list[int], list[int]]]):
-        sides = tuple(zip(*coded, strict=True)) or ((), ())
-        self.aligner = aligner
-        self.ids = [np.concatenate([np.zeros(0, np.int64), *(np.array(x, np.int64) for x in side)]) for side in sides]
-        self.firsts = [np.concatenate([[0], np.cumsum([len(x) for x in side], dtype=np.int64)]) for side in sides]
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(aligner.lengths, self.ids, strict=True)]
-        _, *self.last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        self.first_link = np.searchsorted(self.last[0], self.firsts[0])
-        self.pairs = self.ids[0][self.last[0]].astype(U64) << U64(32) | self.ids[1][self.last[1]].astype(U64)
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sums of a value per link over each text."""
-        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[self.first_link])
-
-    def groups(self) -> list[str]:
-        """Each text's groups as ids: ``a1,a2|b1;a3|b2,b3``."""
-        codes, places, total = [], [], len(self.ids[0]) + len(self.ids[1])
-        offset = 0
+        # Every id as text with what may follow it: another id of its side, or else the other side or the next group.
+        self.names = [f"{i}{mark}" for n, last in zip(self.lengths, "|;", strict=True) for mark in (",", last) for i in range(len(n))]
+        self.by_stretches = self.right.by_words and not any(len(p) > 1 and re.search(r"[\t\n]", p) for p in pieces)
+        self.stretches = re.compile(r"(?s:.)[^ \t\n]*(?:(?<=\s)[ \t\n]+[^ \t\n]*)*").findall
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.groups: list[str] = []
+        self.sizes, self.links = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+        self.pairs = np.zeros(0, U64)
+
+    def learn(self, stretches: list[str]) -> None:
+        """Number new stretches, and keep their tokens by group and their linked pairs."""
+        # The model puts a space before each text, but not before an empty one.
+        right = self.right.library.encode([s.removeprefix(" ") for s in stretches], num_threads=1)
+        right = [(r or [self.right.space_id]) if s[0] == " " else r[1:] for s, r in zip(stretches, right, strict=True)]
+        coded = [self._checked(s, r) for s, r in zip(stretches, right, strict=True)]
+        sides = list(zip(*coded, strict=True))
+        sizes = np.array([[len(x) for x in side] for side in sides])
+        firsts = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(sizes, axis=1)], axis=1)
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, first[-1]) for side, first in zip(sides, firsts, strict=True)]
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids, strict=True)]
+        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+
+        order, offset = np.zeros(firsts[:, -1].sum(), np.int64), 0
         for side in (0, 1):
-            ids, last, other = self.ids[side], self.last[side], self.last[1 - side]
-            is_last = np.zeros(len(ids), np.int64)
-            is_last[last] = 1
+            is_last = np.zeros(len(ids[side]), np.int64)
+            is_last[last[side]] = 1
             group = np.cumsum(is_last) - is_last
             # Before a token come those of the other side in earlier groups; before a right one, also those of its own group.
-            before = np.concatenate([[0], other + 1])[group + side]
-            size = len(self.aligner.lengths[side])
-            codes.append(offset + is_last * size + ids)
-            places.append(np.arange(len(ids)) + before)
+            before = np.concatenate([[0], last[1 - side] + 1])[group + side]
+            size = len(self.lengths[side])
+            order[np.arange(len(group)) + before] = offset + is_last * size + ids[side]
             offset += 2 * size
-        order = np.zeros(total, np.int64)
-        for code, place in zip(codes, places, strict=True):
-            order[place] = code
-        text = list(map(self.aligner.names.__getitem__, order.tolist()))
-        bounds = (self.firsts[0] + self.firsts[1]).tolist()
-        return ["".join(text[a:b])[:-1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        text = list(map(self.names.__getitem__, order.tolist()))
+        bounds = firsts.sum(0).tolist()
+        self.groups += ["".join(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        self.update(zip(stretches, range(len(self), len(self) + len(stretches)), strict=True))
+        self.sizes = np.concatenate([self.sizes, sizes.T])
+        self.links = np.concatenate([self.links, np.diff(np.searchsorted(last[0], firsts[0]))])
+        self.pairs = np.concatenate([self.pairs, ids[0][last[0]].astype(U64) << U64(32) | ids[1][last[1]].astype(U64)])
+
+    def _checked(self, stretch: str, right: list[int]) -> tuple[list[int], list[int]]:
+        """Ids on both sides; none if either does not give the stretch back."""
+        left, whole = self.left.encode(stretch), stretch.encode()
+        alike = b"".join(map(self.right_bytes.__getitem__, right)) == whole == b"".join(map(self.left.tokens.__getitem__, left))
+        return (left, right) if alike else ([], [])
+
+    def number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all texts' stretches end to end, and the place of each text's first one (one more for the end).
+
+        A text has none if it is empty or some stretch of it can't be aligned.
+        """
+        cut = [(self.stretches(" " + t) if self.by_stretches else [" " + t]) if t else [] for t in texts]
+        new = set(chain.from_iterable(cut)).difference(self)
+        if new:
+            self.learn(list(new))
+        sizes = np.array([len(x) for x in cut])
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
+        owner = np.repeat(np.arange(len(texts)), sizes)
+        failed = np.bincount(owner[self.sizes[numbers, 0] == 0], minlength=len(texts)) > 0
+        return numbers[~failed[owner]], np.concatenate([[0], np.cumsum(np.where(failed, 0, sizes))])
 
 
 @functools.lru_cache(2)
@@ -159,14 +171,21 @@ def load_aligner(ranks_path: str, model_path: str) -> Aligner:
 def _pair_counts(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     """Each task's own pairs and how often it met them."""
 
+    def tally(aligner: Aligner, uses: np.ndarray) -> pa.RecordBatch:
+        pairs, place = np.unique(aligner.pairs, return_inverse=True)
+        counts = np.bincount(place, np.repeat(uses, aligner.links), len(pairs)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(x[counts > 0]) for x in (pairs.view(np.int64), counts)], names=["pair", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load_aligner(ranks_path, model_path)
-        pairs, counts = np.zeros(0, U64), np.zeros(0, np.int64)
-        for batch in text_chunks(batches):
-            found, n = np.unique(aligner.align(batch.column("text").to_pylist()).pairs, return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, found]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+        aligner, uses = load_aligner(ranks_path, model_path), np.zeros(0, np.int64)
+        for batch in text_chunks(batches, CHUNK_BYTES):
+            if len(aligner) > CACHED_STRETCHES:
+                yield tally(aligner, np.pad(uses, (0, len(aligner) - len(uses))))
+                aligner.forget()
+                uses = np.zeros(0, np.int64)
+            numbers, _ = aligner.number(batch.column("text").to_pylist())
+            uses = np.pad(uses, (0, len(aligner) - len(uses))) + np.bincount(numbers, minlength=len(aligner))
+        yield tally(aligner, np.pad(uses, (0, len(aligner) - len(uses))))
 
     return docs.select("text").mapInArrow(count, "pair long, n long")
 
@@ -230,13 +249,21 @@ def link_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(ranks_path, model_path)
-        for batch in text_chunks(batches):
-            aligned = aligner.align(batch.column("text").to_pylist())
-            at = slots.slots(aligned.pairs)
-            links = np.diff(aligned.first_link)
-            numbers = [*map(np.diff, aligned.firsts), links, links, aligned.per_text(best[at]), aligned.per_text(total[at])]
-            columns = [batch.column("doc_id"), *(pa.array(n.astype(np.int64)) for n in numbers), pa.array(aligned.groups(), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+        for batch in text_chunks(batches, CHUNK_BYTES):
+            if len(aligner) > CACHED_STRETCHES:
+                aligner.forget()
+            numbers, first = aligner.number(batch.column("text").to_pylist())
+            links = aligner.links
+            used = np.repeat(np.bincount(numbers, minlength=len(links)) > 0, links)
+            at = slots.slots(aligner.pairs[used])
+            scores = np.zeros((len(used) + 1, 2), np.int64)
+            scores[1:][used] = np.stack([best[at], total[at]], 1)
+            scores = np.diff(np.cumsum(scores, axis=0)[np.concatenate([[0], np.cumsum(links)])], axis=0)
+            values = [*aligner.sizes.T, links, links, *scores.T]
+            sums = [np.diff(np.concatenate([[0], np.cumsum(v[numbers], dtype=np.int64)])[first]) for v in values]
+            own = list(map(aligner.groups.__getitem__, numbers.tolist()))
+            groups = pa.array(["".join(own[a:b])[:-1] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, sums), groups], names=names)
 
     names = ["doc_id", "n_left", "n_right", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     id_type = docs.schema["doc_id"].dataType.simpleString()

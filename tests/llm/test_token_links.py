@@ -50,7 +50,7 @@ def files(tokenizers):
 
 def test_links_equal_a_comparison_byte_by_byte(spark, odd_docs, prose, tokenizers, files):
     texts = [r.text for r in odd_docs.collect()] + [prose(60, k) for k in range(30)]
-    texts += ["a▁b", "<|endoftext|> x", "<s> y </s>", "internationalisation, naïveté; 12,345.67!", "İstanbul\tДом №5\r\n", " lead", "ends "]
+    texts += ["a▁b and more", "a\xa0b \u3000 c", "x \r\n\t y\n\n", "a \x1c!b", "<|endoftext|> x", "<s> y </s>", "internationalisation, naïveté; 12,345.67!", "İstanbul\tДом №5\r\n", " lead", "ends ", " \t\n ", "\x00", "  a  ", "\n\n\nx", "a\x85\n b"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     rows = sorted(tuple(r) for r in link_tokens(docs, *files).collect())
     assert rows == [(i, *x) for i, x in enumerate(expected_links(texts, tokenizers))]
