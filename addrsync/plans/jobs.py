@@ -7,6 +7,8 @@ run is simply run again.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..operators import sync as S
 from ..operators.address import full_address, labelled_chains
 from ..session import cut_lineage
 from ..sources.archive import archive_members, archive_scan
-from ..sources.store import REGIONAL, RegistryStore
+from ..sources.store import REGIONAL, SCHEMA_TABLE, RegistryStore
 
 MART_NAMES = ("mart_objects", "mart_places", "mart_houses", "mart_steads", "mart_apartments", "mart_rooms", "mart_carplaces")
 TYPED = REGIONAL + ("object_types",)
@@ -33,31 +35,30 @@ def registry_init(store: RegistryStore, archive_lines: DataFrame, releases: Data
     manifest = S.release_manifest(releases)
     version = S.newest_full_version(manifest)
     schema = S.schema_discover(archive_scan(archive_lines), version, [0, sample_region])
-    rows = schema.orderBy("table", "ordinal").collect()  # one row per column: bounded by the format, not the data
-    by_table: dict[str, list] = {}
-    for r in rows:
-        by_table.setdefault(r["table"], []).append(r)
-    for table, cols in by_table.items():
-        regional = any(c["column"] == "region" for c in cols)
-        ddl = ", ".join(f"`{c['column']}` {c['type']}" for c in cols if not (regional and c["column"] == "region"))
-        if regional:
-            ddl += ", `region` int"
-        store.create(table, ddl, ("region",) if regional else ())
+    store.create(SCHEMA_TABLE, "`table` string, `column` string, `ordinal` int, `type` string")
+    store.replace_whole(SCHEMA_TABLE, schema)
+    for table, columns in store.discovered().items():
+        store.create_discovered(table, columns)
     store.create("release_versions", "version_id bigint, export_date date, delta_url string, full_url string, "
                  "first_fetched_at timestamp, delta_file string, full_file string")
     store.create("sync_state", "region int, version_sync bigint")
     if store.table("sync_state").where("region = 0").isEmpty():
         store.append("sync_state", store.spark.createDataFrame([(0, None)], "region int, version_sync bigint"))
-    return schema
+    return store.table(SCHEMA_TABLE)
 
 
 def record_releases(store: RegistryStore, releases: DataFrame) -> DataFrame:
-    """Append manifest entries above the known maximum; return the stored release table."""
+    """Append entries above the known maximum, note archives of known ones that arrived since; return the stored table."""
     manifest = S.release_manifest(releases)
     if not store.exists("release_versions"):
         store.create_like("release_versions", manifest)
-    known = store.table("release_versions").agg(F.max("version_id")).first()[0] or 0
-    store.append("release_versions", manifest.where(F.col("version_id") > F.lit(known)))
+    stored = store.table("release_versions")
+    known = stored.agg(F.max("version_id")).first()[0] or 0
+    arrived = manifest.select("version_id", F.col("delta_file").alias("_delta"), F.col("full_file").alias("_full"))
+    updated = stored.join(arrived, "version_id", "left")
+    updated = updated.withColumn("delta_file", F.coalesce("_delta", "delta_file")).withColumn("full_file", F.coalesce("_full", "full_file"))
+    new = manifest.where(F.col("version_id") > F.lit(known))
+    store.replace_whole("release_versions", updated.select(*stored.columns).unionByName(new))
     return store.table("release_versions")
 
 
@@ -102,7 +103,10 @@ def registry_update(store: RegistryStore, archive_lines: DataFrame, releases: Da
 
     ``mart_state`` holds the watermarks that the marts were last built from. It changes
     only after a build, so marts that a stopped run left behind are built by the next.
+    A registry made by ``registry_init`` keeps its discovered tables and has no marts.
     """
+    if store.discovered():
+        return discovered_update(store, archive_lines, releases)
     if refresh_marts and not store.exists("mart_state"):
         store.create_like("mart_state", store.table("sync_state"))
         store.replace_whole("mart_state", store.table("sync_state"))
@@ -117,6 +121,56 @@ def registry_update(store: RegistryStore, archive_lines: DataFrame, releases: Da
     return after
 
 
+def discovered_update(store: RegistryStore, archive_lines: DataFrame, releases: DataFrame) -> DataFrame:
+    """One update run of a registry whose tables, types and keys come from the discovered schema.
+
+    Never-loaded regions start from the newest local full release; then their deltas
+    follow. Regional rows replace those with their key, root tables are replaced whole by
+    the last release shipping them. Tables and attributes outside the schema are ignored.
+    Watermarks are written last, so a stopped run is simply run again.
+    """
+    manifest = cut_lineage(record_releases(store, releases))
+    state = store.table("sync_state")
+    plan = cut_lineage(S.pending_changes(manifest, state))
+    if plan.isEmpty():
+        return state
+    release = ["region", "version_id", "archive"]
+    records = cut_lineage(archive_scan(archive_lines).join(F.broadcast(plan), release))
+    shipped = archive_members(archive_lines).where("region = 0").join(F.broadcast(plan), release).groupBy("table").agg(F.max("seq").alias("seq"))
+    last_shipped = {r["table"]: r["seq"] for r in shipped.collect()}  # one row for each table
+    regions = [r for r in S.changed_regions(plan) if r != 0]
+    loaded = [r["region"] for r in state.where("version_sync is not null").select("region").collect()]  # one row for each region
+    for table, columns in store.discovered().items():
+        rows = S.conform(records.where(F.col("table") == table), [("seq", "int"), *columns], {"seq": F.col("seq")})
+        if ("region", "int") in columns:
+            # What a stopped run left of a region that was never loaded is not its base.
+            base = store.table(table).where(F.col("region").isin(*[r for r in regions if r in loaded]))
+            new = S.replay(base, rows.where("region <> 0"), S.merge_key(table))
+            store.replace_regions(table, new)
+        elif table in last_shipped:
+            store.replace_whole(table, rows.where(F.col("seq") == last_shipped[table]))
+    applied = plan.groupBy("region").agg(F.max("version_id").alias("applied"))
+    store.replace_whole("sync_state", S.advance_watermarks(state, applied))
+    return store.table("sync_state")
+
+
+def stored_records(store: RegistryStore) -> DataFrame:
+    """Every record of a discovered registry: ``table, region, values``, its non-NULL columns as text."""
+    parts = []
+    for table, columns in store.discovered().items():
+        cells = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value")) for c, _ in columns if c != "region"])
+        region = F.col("region") if ("region", "int") in columns else F.lit(0)
+        values = F.map_from_entries(F.filter(cells, lambda c: c["value"].isNotNull()))
+        parts.append(store.table(table).select(F.lit(table).alias("table"), region.cast("int").alias("region"), values.alias("values")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def archived_regions(archive_lines: DataFrame, manifest: DataFrame) -> list[int]:
+    """Regions with a folder in the newest local full archive."""
+    members = archive_members(archive_lines).where((F.col("archive") == "full") & (F.col("version_id") == S.newest_full_version(manifest)))
+    return [r["region"] for r in members.where("region <> 0").select("region").distinct().orderBy("region").collect()]
+
+
 def region_add(store: RegistryStore, region: int) -> DataFrame:
     """Empty partitions in every regional table and a NULL watermark; loads nothing."""
     store.add_region(region)

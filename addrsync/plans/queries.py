@@ -388,6 +388,24 @@ def registry_update(spark, base):
     return jobs.registry_update(store, t["archive_lines"], t["releases"])
 
 
+def registry_lifecycle(spark, base):
+    """A registry from nothing: initialised, all regions added, updated once; each step in a session of its own."""
+    root = scratch_dir(spark, "registry")
+
+    def opened():
+        session = spark.newSession()
+        return RegistryStore(session, root), read_tables(session, base, ["archive_lines", "releases"])
+
+    store, t = opened()
+    jobs.registry_init(store, t["archive_lines"], t["releases"], SAMPLE_REGION)
+    for region in jobs.archived_regions(t["archive_lines"], S.release_manifest(t["releases"])):
+        store, t = opened()
+        jobs.region_add(store, region)
+    store, t = opened()
+    jobs.registry_update(store, t["archive_lines"], t["releases"])
+    return jobs.stored_records(RegistryStore(spark, root))
+
+
 def region_add(spark, base):
     store = _store(spark, base)
     return jobs.region_add(store, ADDED_REGION)

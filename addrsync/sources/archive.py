@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 # Members whose names contain any of these are never loaded: normative
 # documents, the municipal hierarchy and the change history.
 SKIPPED_MEMBER_PARTS = ("NORMATIVE_DOCS", "MUN_HIERARCHY", "CHANGE_HISTORY")
@@ -48,9 +50,30 @@ def is_kept_member(member: Column) -> Column:
     return keep
 
 
+MEMBER = ["version_id", "archive", "member"]
+
+
+def repeated_members(archive_lines: DataFrame) -> DataFrame:
+    """Members with a line number that comes more than once, found without reading any text.
+
+    Line numbers are counted as bits, so a block of 32,768 lines is one small value before
+    anything is shuffled.
+    """
+    blocks = archive_lines.groupBy(*MEMBER, F.bitmap_bucket_number("line_no").alias("_block"))
+    bits = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    return blocks.agg(F.count(F.lit(1)).alias("_lines"), bits.alias("_numbers")).where("_lines > _numbers").select(*MEMBER).distinct()
+
+
 def distinct_lines(archive_lines: DataFrame) -> DataFrame:
-    """One row per (version_id, archive, member, line_no): a member shipped twice counts once."""
-    return archive_lines.dropDuplicates(["version_id", "archive", "member", "line_no"])
+    """One row per (version_id, archive, member, line_no): a member shipped twice counts once.
+
+    Only the text of repeated members is shuffled.
+    """
+    repeated = cut_lineage(repeated_members(archive_lines))
+    if repeated.isEmpty():
+        return archive_lines
+    once = archive_lines.join(repeated, MEMBER, "left_anti")
+    return once.unionByName(archive_lines.join(repeated, MEMBER, "left_semi").dropDuplicates([*MEMBER, "line_no"]))
 
 
 def archive_members(archive_lines: DataFrame) -> DataFrame:
