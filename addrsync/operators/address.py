@@ -163,8 +163,12 @@ def numbered_labels(units: DataFrame, objects: DataFrame) -> DataFrame:
     return j.select("objectid", *[lab.alias(f"label_{s}") for _, s in STYLES])
 
 
+def unknown_label(levelid: str, objectid: str) -> Column:
+    return F.concat(F.lit("unknown levelid: "), F.col(levelid).cast("string"), F.lit(" for objectid: "), F.col(objectid).cast("string"))
+
+
 def unknown_labels(objects: DataFrame) -> DataFrame:
-    lab = F.concat(F.lit("unknown levelid: "), F.col("levelid").cast("string"), F.lit(" for objectid: "), F.col("objectid").cast("string"))
+    lab = unknown_label("levelid", "objectid")
     j = objects.where(~F.col("levelid").isin(*KNOWN_LEVELS) | F.col("levelid").isNull())
     return j.select("objectid", *[lab.alias(f"label_{s}") for _, s in STYLES])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import address as A
+from ..operators import history
 from ..operators import hierarchy as H
 from ..operators import marts as M
 from ..operators import records as R
@@ -115,6 +116,10 @@ def address_formats(spark, base):
     return A.address_formats(_tables(spark, base))
 
 
+def address_history(spark, base):
+    return history.address_history(_tables(spark, base))
+
+
 def lineage(spark, base):
     t = _tables(spark, base)
     return H.lineage(t["reestr_objects"], t["adm_hierarchy"])
