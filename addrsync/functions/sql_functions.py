@@ -4,7 +4,8 @@ Spark SQL functions cannot call themselves, so the recursive work is done once
 by the DataFrame jobs and the functions look results up in temporary views:
 
 * ``registry_address(objectid, address_format, word_style)`` -> string: the address
-  in one of the nine formats (word style true, false or NULL for format 1; true for 2-9).
+  in one of the nine formats and three word styles (true for abbreviated type words, false for
+  full ones, NULL for none). A NULL format acts as 1; any other format is an error.
 * ``registry_descendants(objectid)`` -> table(objectid): the object and all below it.
 * ``registry_ancestors(objectid)`` -> table(objectid): the object and all above it.
 * ``registry_has_ancestor(objectid, ancestor_id)`` -> boolean, from stored paths.
@@ -28,12 +29,7 @@ from ..session import cut_lineage
 
 def register_sql_functions(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     r, h = tables["reestr_objects"], tables["adm_hierarchy"]
-    chained = cut_lineage(A.labelled_chains(tables))
-    formats = A.address_formats(tables, chained).select("objectid", "fmt", F.lit(True).alias("abbr"), "address")
-    styles = A.full_address_styles(tables, chained).where(F.col("address").isNotNull()).select(
-        "objectid", F.lit(1).alias("fmt"), "abbr", "address"
-    )
-    cut_lineage(formats.unionByName(styles)).createOrReplaceTempView("registry_addresses")
+    cut_lineage(A.address_format_styles(tables)).createOrReplaceTempView("registry_addresses")
     r.select("objectid", "levelid", "isactive").createOrReplaceTempView("registry_objects")
 
     active = H.active_registry(r).select("objectid")
@@ -53,7 +49,9 @@ def register_sql_functions(spark: SparkSession, tables: dict[str, DataFrame]) ->
         """CREATE OR REPLACE TEMPORARY FUNCTION registry_address(oid BIGINT, address_format INT DEFAULT 1, word_style BOOLEAN DEFAULT true)
         RETURNS STRING
         RETURN SELECT first(a.address) FROM registry_addresses a
-               WHERE a.objectid = oid AND a.fmt = coalesce(address_format, 1) AND a.abbr <=> word_style"""
+               WHERE a.objectid = oid AND a.abbr <=> word_style
+                 AND a.fmt = CASE WHEN coalesce(address_format, 1) BETWEEN 1 AND 9 THEN coalesce(address_format, 1)
+                                  ELSE CAST(raise_error(concat('unknown address format: ', address_format)) AS INT) END"""
     )
     spark.sql(
         """CREATE OR REPLACE TEMPORARY FUNCTION registry_descendants(oid BIGINT)

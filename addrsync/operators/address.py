@@ -305,6 +305,23 @@ def address_formats(tables, chained: DataFrame | None = None) -> DataFrame:
     )
 
 
+def address_format_styles(tables) -> DataFrame:
+    """Addresses of every valid object in all nine formats and three word styles: ``objectid, fmt, abbr, address``.
+
+    ``abbr`` is true for abbreviated type words, false for full ones and NULL for none.
+    """
+    labelled = valid_labels(tables)
+
+    def entry(fmt: int, abbr: bool | None, address: Column) -> Column:
+        return F.struct(F.lit(fmt).alias("fmt"), F.lit(abbr).cast("boolean").alias("abbr"), address.alias("address"))
+
+    formats = [entry(fmt, abbr, chain_address(F.col("chain"), style, levels)) for fmt, levels in FORMAT_LEVELS.items() for abbr, style in STYLES]
+    own = [entry(OWN_LABEL_FORMAT, abbr, F.col(f"label_{style}")) for abbr, style in STYLES]
+    rows = labelled_chains(tables, labelled).select("objectid", F.inline(F.array(*formats)))
+    rows = rows.unionByName(labelled.select("objectid", F.inline(F.array(*own))))
+    return rows.where(F.col("address") != "")
+
+
 def normalized_address(text: Column) -> Column:
     """Address text compared loosely: lower case, ё as е, single spaces, no spaces before commas."""
     t = F.translate(F.lower(text), "ё", "е")

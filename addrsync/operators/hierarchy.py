@@ -369,3 +369,31 @@ def subtree_by_name(addr_obj: DataFrame, adm_hierarchy: DataFrame, names: DataFr
     steps = edges.select(F.col("parentobjid").alias("src"), F.col("objectid").alias("dst"))
     pairs = closure(first, steps)
     return pairs.select(F.col("seed").alias("name"), "objectid")
+
+
+def catalog_audit(seed_catalog: DataFrame, reestr_objects: DataFrame, adm_hierarchy: DataFrame, successors: DataFrame) -> DataFrame:
+    """Each catalog entry's state: why it is left out of the marts, what replaces it, and how it lies in others.
+
+    ``successors`` is the result of ``active_successor``. Returns ``objectid, is_active``,
+    ``status`` (``unknown``, ``retired``, ``detached`` or ``usable``), ``active_objectid``,
+    ``n_objects`` (the size of its territory, itself included) and ``nested`` (whether it lies
+    in the territory of another active entry).
+    """
+    known = reestr_objects.groupBy("objectid").agg(F.bool_or("isactive").alias("_alive"))
+    edged = active_edges(adm_hierarchy).select("objectid").distinct().withColumn("_edged", F.lit(True))
+    status = (
+        F.when(F.col("_alive").isNull(), "unknown").when(~F.col("_alive"), "retired").when(F.col("_edged").isNull(), "detached").otherwise("usable")
+    )
+    entries = seed_catalog.select("objectid", "is_active").join(known, "objectid", "left").join(edged, "objectid", "left")
+    entries = cut_lineage(entries.select("objectid", "is_active", status.alias("status")))
+    usable = entries.where("status = 'usable'")
+    pairs = closure(usable.select(F.col("objectid").alias("seed"), "objectid"), _guarded_down_steps(reestr_objects, adm_hierarchy))
+    sizes = pairs.groupBy("seed").agg(F.count(F.lit(1)).alias("n_objects"))
+    active = usable.where("is_active").select(F.col("objectid").alias("seed"))
+    inside = pairs.where("seed <> objectid").join(entries.select("objectid"), "objectid", "left_semi").join(active, "seed", "left_semi")
+    out = entries.join(sizes.withColumnRenamed("seed", "objectid"), "objectid", "left").join(successors, "objectid", "left")
+    out = out.join(inside.select("objectid", F.lit(True).alias("nested")).distinct(), "objectid", "left")
+    return out.select(
+        "objectid", "is_active", "status", "active_objectid",
+        F.coalesce("n_objects", F.lit(0)).alias("n_objects"), F.coalesce("nested", F.lit(False)).alias("nested"),
+    )

@@ -25,7 +25,7 @@ TEXT_REQUIRED_LEVELS = PLACE_LEVELS + (9,)
 
 
 def own_tokens(tables) -> DataFrame:
-    """``objectid, parentobjid, levelid, toks, weight`` for valid objects with a non-NULL own part."""
+    """``objectid, parentobjid, levelid, toks, weight`` for valid objects; ``toks`` is NULL if the own part is."""
     valid = valid_objects(tables["reestr_objects"], tables["adm_hierarchy"])
     places = latest_active(tables["addr_obj"], ["name"]).select("objectid", F.lit(True).alias("_row"), F.col("name").alias("t1"))
     houses = latest_active(tables["houses"], ["housenum", "addnum1", "addnum2"]).select(
@@ -59,7 +59,8 @@ def own_tokens(tables) -> DataFrame:
     own = F.when(~F.col("levelid").isin(*known), F.array().cast("array<string>")).otherwise(
         F.flatten(F.array(*[F.coalesce(tokens(F.col(c)), F.array().cast("array<string>")) for c in ("t1", "t2", "t3")]))
     )
-    return allp.where(~null_own).select("objectid", "parentobjid", "levelid", own.alias("toks"), weight_of_level(F.col("levelid")).alias("weight"))
+    toks = F.when(~null_own, own)
+    return allp.select("objectid", "parentobjid", "levelid", toks.alias("toks"), weight_of_level(F.col("levelid")).alias("weight"))
 
 
 def search_document(tables) -> DataFrame:
@@ -70,9 +71,13 @@ def search_document(tables) -> DataFrame:
     """
     nodes = own_tokens(tables)
     ch = chains(nodes, ["toks", "weight"])
-    # Leaf first: reverse the root-first chain, then flatten (token, weight) pairs.
+    # Leaf first, up to the first node without an own part; then flatten (token, weight) pairs.
+    # Such nodes are walked too, so that their neighbours on a cycle are not taken for roots.
+    leaf_first = F.reverse("chain")
+    nameless = F.array_position(F.transform(leaf_first, lambda n: n["toks"].isNull()), True)
+    named = F.when(nameless > 0, F.slice(leaf_first, F.lit(1), F.greatest(nameless - 1, F.lit(0)).cast("int"))).otherwise(leaf_first)
     pairs = F.flatten(
-        F.transform(F.reverse(F.col("chain")), lambda n: F.transform(n["toks"], lambda t: F.struct(t.alias("token"), n["weight"].alias("weight"))))
+        F.transform(named, lambda n: F.transform(n["toks"], lambda t: F.struct(t.alias("token"), n["weight"].alias("weight"))))
     )
     return ch.select("objectid", F.posexplode(pairs).alias("pos", "tw")).select(
         "objectid", (F.col("pos") + 1).cast("int").alias("pos"), F.col("tw.token").alias("token"), F.col("tw.weight").alias("weight")

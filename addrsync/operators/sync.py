@@ -445,3 +445,46 @@ def loaded_watermarks(sync_state: DataFrame, version) -> DataFrame:
         .alias("version_sync"),
     )
 
+
+# ---------------------------------------------------------------- audit of applied releases
+
+
+def _row_sets(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, a digest of its distinct rows that does not depend on their order."""
+    cells = [c for name in rows.columns if name not in keys for c in (F.col(name), F.col(name).isNull())]
+    hashed = rows.select(*keys, *[F.xxhash64(F.lit(salt), *cells).cast("decimal(38,0)").alias(f"_h{salt}") for salt in (1, 2)]).distinct()
+    return hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"))
+
+
+def compare_applied(typed: dict[str, DataFrame], scan: DataFrame, sync_state: DataFrame) -> DataFrame:
+    """Every key that applied releases delivered, held against the stored registry.
+
+    Only the newest release at or below the region's watermark counts for a key. Returns
+    ``table, region, key, problem``: ``missing`` if no stored row has the key, ``different``
+    if its rows aren't those delivered, else NULL.
+    """
+    applied = sync_state.where("region <> 0 and version_sync is not null")
+    recs = scan.where((F.col("archive") == "delta") & F.col("table").isin(*REGIONAL_TARGETS)).join(F.broadcast(applied), "region")
+    recs = recs.where(F.col("version_id") <= F.col("version_sync"))
+    parts = []
+    for name, delivered in conform_regional(recs, typed, keep=["version_id"]).items():
+        columns, key = typed[name].columns, merge_key(name)
+        keys = ["region", *key]
+        delivered = latest_release_rows(delivered.dropna(subset=key), key, "version_id").select(*columns)
+        stored = typed[name].join(delivered.select(*keys).distinct(), keys, "left_semi").select(*columns)
+        both = _row_sets(delivered, keys).join(_row_sets(stored, keys).toDF(*keys, "_m", "_t1", "_t2"), keys, "left")
+        same = (F.col("_n") == F.col("_m")) & (F.col("_s1") == F.col("_t1")) & (F.col("_s2") == F.col("_t2"))
+        problem = F.when(F.col("_m").isNull(), "missing").when(~same, "different")
+        table = F.col("kind") if "kind" in key else F.lit(name)
+        parts.append(both.select(table.alias("table"), "region", F.col(key[-1]).alias("key"), problem.alias("problem")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def audit_summary(compared: DataFrame) -> DataFrame:
+    """``table, region, n_keys, n_missing, n_different`` from ``compare_applied``."""
+    return compared.groupBy("table", "region").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("problem") == "missing").alias("n_missing"), F.count_if(F.col("problem") == "different").alias("n_different")
+    )

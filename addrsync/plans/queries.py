@@ -116,6 +116,10 @@ def address_formats(spark, base):
     return A.address_formats(_tables(spark, base))
 
 
+def address_format_styles(spark, base):
+    return A.address_format_styles(_tables(spark, base))
+
+
 def address_history(spark, base):
     return history.address_history(_tables(spark, base))
 
@@ -214,6 +218,20 @@ def houses_under_territory(spark, base):
     return members.join(houses, "objectid", "left_semi").join(A.full_address(t), "objectid", "left").select("seed", "objectid", "address")
 
 
+def subtree_by_name(spark, base):
+    """Everything below each place name, with its full address."""
+    t = _tables(spark, base)
+    names = t["addr_obj"].where(F.col("name").isNotNull()).select("name").distinct()
+    reached = H.subtree_by_name(t["addr_obj"], t["adm_hierarchy"], names)
+    return reached.join(A.full_address(t), "objectid", "left").select("name", "objectid", "address")
+
+
+def catalog_audit(spark, base):
+    t = _tables(spark, base)
+    successors = R.active_successor(t["addr_obj"])
+    return H.catalog_audit(t["seed_catalog"], t["reestr_objects"], t["adm_hierarchy"], successors)
+
+
 CITY_LEVEL = 5
 APARTMENT_BUILDING_PARAM = 19
 
@@ -350,6 +368,14 @@ def value_validation(spark, base):
     return S.value_validation(scan, schema)
 
 
+def applied_release_audit(spark, base):
+    """Counts of lost and stale keys by table and region; the keys themselves are written as a table."""
+    t = _tables(spark, base)
+    compared = cut_lineage(S.compare_applied({n: t[n] for n in REGISTRY_TABLES}, AR.archive_scan(t["archive_lines"]), t["sync_state"]))
+    compared.where("problem is not null").write.parquet(scratch_dir(spark, "applied-release-problems"))
+    return S.audit_summary(compared)
+
+
 def duplicate_delta_keys(spark, base):
     return S.duplicate_delta_keys(AR.archive_scan(_tables(spark, base)["archive_lines"]))
 
