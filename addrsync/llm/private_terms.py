@@ -19,21 +19,36 @@ LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-"""Possessive forms, so that a long run of letters or digits is read only once."""
+"""Possessive forms, so that a long run of letters or digits is read only once. Cards are whole runs of 13 to 19 digits."""
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"\p{L}{3,}"
 CONTEXT_CHARS = 60
 """Characters on either side of an entity whose words count as occurring with it. Terms are hidden beyond them too."""
 
+BLOCK = 256
+"""Spans handled together. Arrays grow by copying, so one for each block keeps a text with very many spans quick."""
+
+MOST_BROADCAST = 100_000
+"""Rows up to which a table of terms, or of the texts that hold them, is sent to every task instead of being joined by shuffles."""
+
+
+def _blocks(values: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(values, k, BLOCK))
+
+
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else table
+
 
 def find_spans(text: Column, pattern: str | Column) -> Column:
     """Every match of ``pattern``: its first character, the one after its last, and its value."""
 
     def place(parts: Column) -> Column:
+        """The length of some gaps and matches in a row, and the matches' places in it."""
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,after:int,value:string>>").alias("spans"))
 
         def add(a: Column, x: Column) -> Column:
@@ -42,11 +57,25 @@ def find_spans(text: Column, pattern: str | Column) -> Column:
             span = F.struct(first.alias("first"), after.alias("after"), x["value"].alias("value"))
             return F.struct(after.alias("at"), F.array_append(a["spans"], span).alias("spans"))
 
-        return F.aggregate(parts, start, add, lambda a: a["spans"])
+        return F.aggregate(parts, start, add)
+
+    def starts(blocks: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+
+        def add(a: Column, b: Column) -> Column:
+            return F.struct((a["at"] + b["at"]).alias("at"), F.array_append(a["starts"], a["at"]).alias("starts"))
+
+        return F.aggregate(blocks, none, add, lambda a: a["starts"])
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct((s["first"] + by).alias("first"), (s["after"] + by).alias("after"), s["value"].alias("value")))
 
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(F.slice(F.split(text, pattern), 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return place(pairs)
+    def pairs(values: Column) -> Column:
+        return F.zip_with(F.slice(F.split(text, pattern), 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+
+    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pairs)
+    placed = let(found, lambda p: F.transform(_blocks(p), place))
+    return let(placed, lambda b: F.flatten(F.zip_with(b, starts(b), moved)))
 
 
 def _valid(kind: str):
@@ -85,16 +114,31 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found
 
 
+def _surroundings(text: Column, kind: str) -> Column:
+    """Each entity of a kind with what stands up to one character more than the window on either side."""
+    wide = CONTEXT_CHARS + 1
+
+    def near(block: Column) -> Column:
+        begin = F.greatest(block[0]["first"] - wide, F.lit(0))
+        stretch = F.substring(text, begin + 1, F.element_at(block, -1)["after"] + wide - begin)
+
+        def sides(own: Column, s: Column) -> Column:
+            first = F.greatest(s["first"] - wide, F.lit(0))
+            left, right = F.substring(own, first - begin + 1, s["first"] - first), F.substring(own, s["after"] - begin + 1, F.lit(wide))
+            left = F.when(first > 0, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
+            right = F.when(F.char_length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
+            return F.struct(F.concat_ws(":", F.lit(kind), F.lower(s["value"])).alias("entity"), F.array(left, right).alias("sides"))
+
+        return let(stretch, lambda own: F.transform(block, lambda s: sides(own, s)))
+
+    return F.flatten(F.transform(F.filter(_blocks(F.col(kind)), lambda b: F.size(b) > 0), near))
+
+
 def _mentions(found: DataFrame) -> DataFrame:
     """One row for each term on one side of an entity. A word that the edge of the window cuts is left out."""
-    entities = _spans_as(PATTERNS, lambda kind, s: F.struct(kind.alias("kind"), s.alias("span")))
-    near = found.filter(F.size(entities) > 0).select("text_key", "text", F.explode(entities).alias("entity"))
-    first, after = F.col("entity.span.first"), F.col("entity.span.after")
-    begin = F.greatest(first - CONTEXT_CHARS - 1, F.lit(0))
-    left, right = F.substring("text", begin + 1, first - begin), F.substring("text", after + 1, F.lit(CONTEXT_CHARS + 1))
-    left = F.when(begin > 0, F.regexp_replace(left, r"^\p{L}+", "")).otherwise(left)
-    right = F.when(F.char_length(right) > CONTEXT_CHARS, F.regexp_replace(right, r"\p{L}+$", "")).otherwise(right)
-    sides = near.select("text_key", F.concat_ws(":", "entity.kind", F.lower("entity.span.value")).alias("entity"), F.explode(F.array(left, right)).alias("side"))
+    entities = F.concat(*(_surroundings(F.col("text"), kind) for kind in PATTERNS))
+    near = found.filter(_any(PATTERNS)).select("text_key", F.explode(entities).alias("near"))
+    sides = near.select("text_key", "near.entity", F.explode("near.sides").alias("side"))
     terms = F.regexp_extract_all("side", F.lit(rf"(?<![\p{{L}}\p{{N}}@._-]){TERM}(?![\p{{L}}\p{{N}}@_-])"), F.lit(0))
     return sides.select("text_key", "entity", F.xxhash64("side").alias("context"), F.explode(F.transform(terms, F.lower)).alias("term"))
 
@@ -116,9 +160,9 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    distinct = docs.select("text", F.xxhash64("text").alias("text_key")).dropDuplicates(["text_key"])
-    words = distinct.select(_words().alias("term"))
-    texts = words.groupBy("term").agg(F.count("*").alias("with_term"))
+    candidates = _sent_if_small(cut_lineage(pairs.select("term").distinct()))
+    words = docs.select(F.xxhash64("text").alias("text_key"), _words().alias("term")).join(candidates, "term", "left_semi")
+    texts = words.distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.select(F.xxhash64("text")).distinct().count()
     bits = F.log2(F.col("both") * F.lit(float(total)) / F.col("with_term") / F.col("with_entity"))
     known = pairs.join(texts, "term").join(entities, "entity")
@@ -128,7 +172,8 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
 def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``text_key`` and all places of the given terms, for every text that has any."""
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    held = texts.select("text_key", _words().alias("term")).join(terms, "term").groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("held"))
+    words = texts.select("text_key", _words().alias("term")).join(_sent_if_small(terms), "term")
+    held = _sent_if_small(cut_lineage(words.groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("held"))))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join("held", "|"), F.lit(r")(?!\p{L})"))
     return texts.join(held, "text_key").select("text_key", find_spans(F.col("text"), pattern).alias("term")).dropDuplicates(["text_key"])
 
@@ -174,12 +219,24 @@ def sanitise(docs: DataFrame, most: float = 0.8, least_contexts: int = 3) -> Dat
     def rebuild(text: Column, spans: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-        def add(a: Column, s: Column) -> Column:
-            gap = F.substring(text, a["at"] + 1, F.greatest(s["first"] - a["at"], F.lit(0)))
-            label = F.when(s["first"] >= a["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-            return F.struct(F.greatest(a["at"], s["after"]).alias("at"), F.concat(a["parts"], F.array(gap, label)).alias("parts"))
+        def add_block(a: Column, block: Column) -> Column:
+            last = F.greatest(a["at"], F.array_max(F.transform(block, lambda s: s["after"])))
+            own = let(F.substring(text, a["at"] + 1, last - a["at"]), lambda t: F.aggregate(block, start, add(t, a["at"]), lambda b: F.array_join(b["parts"], "")))
+            return F.struct(last.alias("at"), F.array_append(a["parts"], own).alias("parts"))
+
+        def add(stretch: Column, begin: Column):
+            def next_span(a: Column, s: Column) -> Column:
+                first, after = s["first"] - begin, s["after"] - begin
+                gap = F.substring(stretch, a["at"] + 1, F.greatest(first - a["at"], F.lit(0)))
+                label = F.when(first >= a["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+                return F.struct(F.greatest(a["at"], after).alias("at"), F.concat(a["parts"], F.array(gap, label)).alias("parts"))
+
+            return next_span
+
+        def rest(a: Column) -> Column:
+            return F.concat(F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.char_length(text)))
 
-        return F.aggregate(spans, start, add, lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.char_length(text))))
+        return F.aggregate(_blocks(spans), start, add_block, rest)
 
     keyed = docs.withColumn("private_key", F.xxhash64("text")).join(spans, F.col("private_key") == F.col("text_key"), "left")
     text = F.when(F.col("private_spans").isNull(), F.col("text")).otherwise(rebuild(F.col("text"), F.col("private_spans")))

@@ -1,5 +1,9 @@
+import random
+import re
+import time
+
 from addrsync.llm.leak_search import find_leaks
-from addrsync.llm.private_terms import KINDS, private_spans, sanitise, span_list
+from addrsync.llm.private_terms import KINDS, PATTERNS, private_spans, sanitise, span_list
 from addrsync.llm.secret_forest import find_candidates, find_secrets
 
 
@@ -26,6 +30,45 @@ def test_personal_data_has_exact_places(spark):
     assert row.s == ",".join(f"{kind}:{text.index(v)}:{text.index(v) + len(v)}" for kind, v in found)
 
 
+def expected_spans(text):
+    """The base patterns as plain searches, each match tested afterwards."""
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(n - 9 if n > 9 else n for n in doubled) % 10 == 0
+
+    def passes(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn(digits)
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    return ",".join(f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, text) if passes(k, m[0]))
+
+
+def test_personal_data_equals_plain_searches(spark):
+    rng = random.Random(3)
+    parts = ["a", "é", "@", "b.c", ".", "-", " ", "+", "(", ")", "1", "23", "4111 1111 1111 1111", "378282246310005", "10.0.0.255", "x@y.zz", "+49 30 1234567", "\n", "0-"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(1500)]
+    texts += [" ".join(f"u{k}@h{k}.org {k}" for k in range(900))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.s for r in private_spans(table, least_contexts=10_000).select("doc_id", span_list(PATTERNS).alias("s")).collect()}
+    assert found == {k: expected_spans(t) for k, t in enumerate(texts)}
+
+
+def test_a_text_full_of_numbers_and_addresses_takes_seconds(spark):
+    text = "\n".join(f"{k}, {k * 7919} u{k}@h.org" for k in range(100_000))
+    started = time.monotonic()
+    clean = sanitise(spark.createDataFrame([(1, text)], "doc_id long, text string"), least_contexts=10**9).first()
+    assert clean.text == re.sub(r"u\d+@h.org", "[EMAIL]", text) and time.monotonic() - started < 60
+
+
 def test_terms_that_give_an_entity_away_are_hidden(spark, prose):
     docs = [(i, f"{prose(9, i)} ask Zorblax at zb@mail.example {prose(9, 100 + i)}") for i in range(6)]
     docs += [(100 + i, prose(40, i) + " ask at") for i in range(60)]
