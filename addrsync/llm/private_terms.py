@@ -160,13 +160,19 @@ def disclosing_terms(docs: DataFrame, mentions: DataFrame, most: float, least_co
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     entities = mentions.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    candidates = _sent_if_small(cut_lineage(pairs.select("term").distinct()))
+    total = docs.select(F.xxhash64("text")).distinct().count()
+
+    def disclosed(with_term: str) -> Column:
+        bits = F.log2(F.col("both") * F.lit(float(total)) / F.col(with_term) / F.col("with_entity"))
+        return bits > most * F.log2(F.lit(float(total)) / F.col("with_entity"))
+
+    # A term is in at least those texts that have it beside some entity. That alone rules out common words.
+    beside = mentions.select("term", "text_key").distinct().groupBy("term").agg(F.count("*").alias("beside"))
+    known = cut_lineage(pairs.join(entities, "entity").join(beside, "term").filter(disclosed("beside")))
+    candidates = _sent_if_small(known.select("term").distinct())
     words = docs.select(F.xxhash64("text").alias("text_key"), _words().alias("term")).join(candidates, "term", "left_semi")
     texts = words.distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.select(F.xxhash64("text")).distinct().count()
-    bits = F.log2(F.col("both") * F.lit(float(total)) / F.col("with_term") / F.col("with_entity"))
-    known = pairs.join(texts, "term").join(entities, "entity")
-    return known.filter(bits > most * F.log2(F.lit(float(total)) / F.col("with_entity"))).select("entity", "term")
+    return known.join(texts, "term").filter(disclosed("with_term")).select("entity", "term")
 
 
 def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:

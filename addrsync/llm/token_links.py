@@ -32,8 +32,7 @@ PAGE_SLOTS = 1 << 16
 FAN_IN = 64
 """Groups that the first level of the sum deals vectors to."""
 
-CHUNK_BYTES = 8 << 20
-CACHED_STRETCHES = 600_000
+CACHED_STRETCHES = 250_000
 """Distinct stretches of text whose links a task keeps in memory; it starts anew beyond them."""
 
 
@@ -106,6 +105,7 @@ class Aligner(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.left.clear()
         self.groups: list[str] = []
         self.sizes, self.links = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
         self.pairs = np.zeros(0, U64)
@@ -178,7 +178,7 @@ def _pair_counts(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, uses = load_aligner(ranks_path, model_path), np.zeros(0, np.int64)
-        for batch in text_chunks(batches, CHUNK_BYTES):
+        for batch in text_chunks(batches):
             if len(aligner) > CACHED_STRETCHES:
                 yield tally(aligner, np.pad(uses, (0, len(aligner) - len(uses))))
                 aligner.forget()
@@ -249,7 +249,7 @@ def link_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(ranks_path, model_path)
-        for batch in text_chunks(batches, CHUNK_BYTES):
+        for batch in text_chunks(batches):
             if len(aligner) > CACHED_STRETCHES:
                 aligner.forget()
             numbers, first = aligner.number(batch.column("text").to_pylist())
