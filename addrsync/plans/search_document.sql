@@ -36,7 +36,14 @@ up(objectid, cur, depth) AS (
   SELECT u.objectid, p.objectid, u.depth + 1 FROM up u JOIN node c ON c.objectid = u.cur JOIN node p ON p.objectid = c.parentobjid
   WHERE c.parentobjid <> 0 AND u.depth <= 200
 ),
-looped AS (SELECT objectid FROM up GROUP BY objectid HAVING max(depth) > 200),
+-- Cycles are those of all valid objects, with or without an own part.
+walk(objectid, cur, depth) AS (
+  SELECT objectid, objectid, 1 FROM valid
+  UNION ALL
+  SELECT w.objectid, p.objectid, w.depth + 1 FROM walk w JOIN valid c ON c.objectid = w.cur JOIN valid p ON p.objectid = c.parentobjid
+  WHERE c.parentobjid <> 0 AND w.depth <= 200
+),
+looped AS (SELECT objectid FROM walk GROUP BY objectid HAVING max(depth) > 200),
 toks AS (
   SELECT u.objectid, u.depth, t.i, t.token, n.weight
   FROM up u JOIN node n ON n.objectid = u.cur,
