@@ -64,8 +64,11 @@ def short_sketches(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
     return [packed[i : i + SKETCH_BITS // 8] for i in range(0, len(packed), SKETCH_BITS // 8)]
 
 
-def _piece_keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of each text, with its index: pieces of its sketch, or single shingles where pieces are too few."""
+def _piece_keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of each text, with its index: pieces of its sketch (even keys), or single shingles where pieces are too few (odd).
+
+    The last result is each key's place in the text's own order, which is the same for all texts.
+    """
     sizes = np.diff(first)
     largest = sizes * 100 // percent
     band = np.frexp(np.maximum(sizes, 1).astype(float))[1]  # sizes from 2 ** (band - 1) to 2 ** band - 1
@@ -88,26 +91,28 @@ def _piece_keys(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, perce
     starts = np.flatnonzero(np.r_[True, (item_rare[1:] != item_rare[:-1]) | (piece[1:] != piece[:-1])]) if len(piece) else np.zeros(0, int)
     owner = item_rare[starts]
     content = np.bitwise_xor.reduceat(flipped, starts) if len(starts) else flipped
-    keys = mix(content + mix((bands[owner] << 40 | piece[starts]).astype(U64)))
+    keys = mix(content + mix((bands[owner] << 40 | piece[starts]).astype(U64))) & ~U64(1)
     filled = np.bincount(owner, minlength=len(text))
 
     # Of pieces in a common order, so many from the front must hold an equal one.
-    out = [_front(owner, keys, np.zeros(len(keys), bool), bits + 1, len(text))]
+    keys, owner, place = _front(owner, keys, np.zeros(len(keys), bool), bits + 1, len(text))
     scarce = np.flatnonzero(np.bincount(text, filled <= bits, len(sizes)) > 0)
     item = np.repeat(np.arange(len(scarce)), sizes[scarce])
     at = np.arange(len(item)) - np.repeat(np.cumsum(sizes[scarce]) - sizes[scarce], sizes[scarce]) + first[:-1][scarce][item]
-    differ = (100 - percent) * (sizes[scarce] + largest[scarce]) // (100 + percent)
-    single = _front(item, mix(hashes[at] ^ U64(0x2545F4914F6CDD1D)), is_common[at], differ + 1, len(scarce))
-    return np.concatenate([out[0][0], single[0]]), np.concatenate([text[out[0][1]], scarce[single[1]]])
+    # A set similar to this one lacks at most so many of its members.
+    lacking = (100 - percent) * sizes[scarce] // 100
+    single = _front(item, mix(hashes[at] ^ U64(0x2545F4914F6CDD1D)) | U64(1), is_common[at], lacking + 1, len(scarce))
+    return np.concatenate([keys, single[0]]), np.concatenate([text[owner], scarce[single[1]]]), np.concatenate([place, single[2]])
 
 
-def _front(owner: np.ndarray, keys: np.ndarray, late: np.ndarray, most: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``most`` keys of each owner, those marked ``late`` after the others."""
+def _front(owner: np.ndarray, keys: np.ndarray, late: np.ndarray, most: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``most`` keys of each owner, those marked ``late`` after the others; with owner and place."""
     order = np.lexsort((keys, late, owner))
     owner, keys = owner[order], keys[order]
     begins = np.searchsorted(owner, np.arange(count))
-    chosen = np.arange(len(owner)) - begins[owner] < most[owner] if len(owner) else np.zeros(0, bool)
-    return keys[chosen], owner[chosen]
+    place = np.arange(len(owner)) - begins[owner] if len(owner) else np.zeros(0, np.int64)
+    chosen = place < most[owner] if len(owner) else np.zeros(0, bool)
+    return keys[chosen], owner[chosen], place[chosen]
 
 
 def _common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -133,7 +138,7 @@ def _members(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _piece_table(docs: DataFrame, width: int, percent: int, common: np.ndarray, chosen_ids: np.ndarray) -> DataFrame:
-    """``key``, ``size``, ``node``: the join keys of every distinct set.
+    """``key``, ``place``, ``size``, ``node``: the join keys of every distinct set.
 
     ``chosen_ids`` filters the document that stands for each set. By chance it lets some
     copies through, which costs a little work and changes nothing.
@@ -143,11 +148,12 @@ def _piece_table(docs: DataFrame, width: int, percent: int, common: np.ndarray,
         for batch in text_chunks(batches):
             batch = batch.filter(pa.array(maybe_member(chosen_ids, batch.column("place").to_numpy())))
             hashes, first = shingle_sets(batch, width)
-            found, text = _piece_keys(hashes, first, common, percent)
+            found, text, place = _piece_keys(hashes, first, common, percent)
             sizes, ids = np.diff(first).astype(np.int32), batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found.view(np.int64), sizes[text], ids[text])], names=["key", "size", "node"])
+            columns = [pa.array(x) for x in (found.view(np.int64), place.astype(np.int32), sizes[text], ids[text])]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "place", "size", "node"])
 
-    return docs.filter("doc_id is not null").select("doc_id", "text", place_of("doc_id")).mapInArrow(keys, "key long, size int, node long")
+    return docs.filter("doc_id is not null").select("doc_id", "text", place_of("doc_id")).mapInArrow(keys, "key long, place int, size int, node long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,56 +176,81 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(done: int, reach: int, percent: int):
-    """For rows sorted by key and size: pairs of each row with the first ``reach`` of its key, if in other components.
-
-    The first ``done`` of them have had their turn.
+    """For rows sorted by key and place: pairs of each row with the first ``reach`` of its key, if in other components.
 
-    A row with a null ``a`` says that some key has more rows than that.
+    The first ``done`` of them have had their turn. If a key is the first that two texts share, all that comes
+    before it differs. So a pair is left out where the places already tell of more differences than similar texts
+    have; similar ones are still found at the first key they share. Texts with early places have little of their
+    own, and stand for their group best. Where rows carry a ``sketch``, pairs whose sketches differ too much are left
+    out as well.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ("key", "node", "size", "component")
-        # Of the key that the last batch ended with: its first rows, its number of rows, its least and greatest component.
-        lead, seen, low, high = np.zeros((0, 4), dtype=np.int64), 0, 0, 0
+        columns = ("key", "node", "size", "component", "place")
+        # The first rows of the key that the last batch ended with.
+        lead = np.zeros((0, 5), dtype=np.int64)
+        lead_sketches = np.zeros((0, SKETCH_BITS // 64), U64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in columns], 1)
             old = len(lead) if len(lead) and lead[0, 0] == rows[0, 0] else 0
             rows = np.concatenate([lead[:old], rows])
+            sketched = "sketch" in batch.schema.names
+            if sketched:
+                sketches = np.concatenate([lead_sketches[:old], _sketch_words(batch.column("sketch"))])
             starts = np.flatnonzero(np.r_[True, rows[1:, 0] != rows[:-1, 0]])
             ends = np.r_[starts[1:], len(rows)]
             start = np.repeat(starts, ends - starts)
-            place = np.arange(len(rows)) - start
+            turn = np.arange(len(rows)) - start
             found = [np.zeros((0, 2), dtype=np.int64)]
-            for k in range(done, min(reach, int(place.max()))):
-                later = np.flatnonzero(place > k)
+            for k in range(done, min(reach, int(turn.max()))):
+                later = np.flatnonzero(turn > k)
                 one, other = rows[start[later] + k], rows[later]
                 alike = 100 * np.minimum(one[:, 2], other[:, 2]) >= percent * np.maximum(one[:, 2], other[:, 2])
                 alike &= (one[:, 3] != other[:, 3]) & (later >= old)
+                # A piece may differ between both texts at once; a shingle is lacking in one of them.
+                after = np.abs(one[:, 2] - one[:, 4] - other[:, 2] + other[:, 4])
+                differ = np.where(one[:, 0] & 1, one[:, 4] + other[:, 4] + after, np.maximum(one[:, 4], other[:, 4]))
+                alike &= (100 + percent) * differ <= (100 - percent) * (one[:, 2] + other[:, 2])
+                if sketched:
+                    at = np.flatnonzero(alike)
+                    alike[at] = _near(sketches[start[later[at]] + k], sketches[later[at]], one[at, 2] + other[at, 2], percent)
                 found.append(np.sort(np.stack([one[alike, 1], other[alike, 1]], 1), axis=1))
             both = np.unique(np.concatenate(found), axis=0)
-            a, b = pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())
-            least, most = (f.reduceat(rows[:, 3], starts) for f in (np.minimum, np.maximum))
-            count = ends - starts
-            if old:
-                least[0], most[0], count[0] = min(least[0], low), max(most[0], high), count[0] - old + seen
-            if ((least < most) & (count > reach + 1)).any():
-                a, b = (pa.concat_arrays([x, pa.nulls(1, pa.int64())]) for x in (a, b))
-            yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
-            lead, seen, low, high = rows[starts[-1] :][:reach], count[-1], least[-1], most[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], names=["a", "b"])
+            lead = rows[starts[-1] :][:reach]
+            if sketched:
+                lead_sketches = sketches[starts[-1] :][:reach]
 
     return pairs
 
 
+def _sketch_words(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), U64).reshape(len(column), -1)
+
+
+def _near(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches differ in no more bits than similar sets of these sizes (summed) have different members."""
+    return (100 + percent) * np.bitwise_count(x ^ y).sum(1, dtype=np.int64) <= (100 - percent) * sizes
+
+
+def _crowded(rows: DataFrame, members: DataFrame, reach: int) -> DataFrame:
+    """The rows whose key has more than ``reach`` and one others and several components, each with its sketch."""
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    keys = counts.filter((F.col("n") > reach + 1) & (F.col("low") < F.col("high"))).select("key")
+    sketches = members.select(F.col("doc_id").alias("node"), F.col("n_shingles").cast("int").alias("size"), "sketch")
+    return rows.join(keys, "key").drop("component", "sketch").join(sketches, ["node", "size"])
+
+
 def _close_sketches(members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose short sketches differ in no more bits than the sets of similar texts may."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("x", "y"))
-            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
-            near = (100 + percent) * differ <= (100 - percent) * batch.column("n").to_numpy()
+            if not batch.num_rows:
+                continue
+            near = _near(_sketch_words(batch.column("x")), _sketch_words(batch.column("y")), batch.column("n").to_numpy(), percent)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     known = members.select("doc_id", "n_shingles", "sketch")
@@ -278,20 +309,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     components = edges.toDF("id", "component")
     # At first each text is only held against the nearest candidate, which joins most groups. Then come
     # the candidates left between groups, from ever more rows of a key, until every key is through.
-    done, reach = 0, 1
-    while True:
+    # Keys that are not through after the second turn are few, so their rows can carry sketches.
+    for done, reach in [(0, 1), (0, 32), *((32**k, 32 ** (k + 1)) for k in range(1, 12))]:
         labels = components.withColumnRenamed("id", "node")
         labelled = pieces.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        ordered = labelled.select("key", "size", "node", "component").repartition(F.col("key")).sortWithinPartitions("key", "size", "node")
+        if done:
+            pieces = cut_lineage(_crowded(labelled, members, done))
+            if pieces.isEmpty():
+                break
+            labelled = pieces.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        ordered = labelled.repartition(F.col("key")).sortWithinPartitions("key", "place", "node")
         found = cut_lineage(ordered.mapInArrow(_pairs(done, reach, percent), "a long, b long").distinct())
-        close = _close_sketches(members, found.filter("a is not null"), percent)
-        first = reach == 1
-        if first:
+        close = found if done else _close_sketches(members, found, percent)
+        if reach == 1:
             close = close.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
         edges = edges.union(cut_lineage(_verified(docs, cut_lineage(close), width, percent)))
         components = connected_components(edges)
-        if not first and found.filter("a is null").isEmpty():
-            break
-        done, reach = 0 if first else reach, reach * 32
     result = members.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
