@@ -1,6 +1,7 @@
 """A training corpus from raw documents: stages that each read what the one before wrote.
 
 The last stage returns encoded texts; the others return the columns of ``documents``.
+The first two decide by id and text together, so rows that share an id, or have none, are judged each by its own text.
 """
 
 from __future__ import annotations
@@ -17,16 +18,28 @@ from addrsync.llm.queries import tokenizer_file
 from addrsync.session import read_table, scratch_dir
 
 
+ROW = "_row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows of the same id and text share."""
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    kept = judge_quality(docs).filter("kept").select(F.col("doc_id").alias("good_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("good_id"), "left_semi")
+    docs = keyed(docs)
+    good = judge_quality(docs.select(F.col(ROW).alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(good, ROW, "left_semi").select(docs.columns[:-1])
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi")
+    """The document with the smallest id of every group of near-duplicates; rows without an id come last. Repeated rows are copies too."""
+    docs = keyed(docs)
+    groups = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(docs.select(ROW, "doc_id").distinct(), ROW).groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW)).select(ROW)
+    return docs.join(first, ROW, "left_semi").dropDuplicates([ROW]).select(docs.columns[:-1])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
