@@ -44,12 +44,12 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         column = pa.array([t for _, t in items], pa.string())
         words, _, _, first = word_hashes(*text_bytes(pc.utf8_lower(column)), PUNCTUATED)
-        self.runs = []
+        self.sides = []
         owners, parts = [], []
         for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
             own = words[a:b]
             cut = max(len(own) - max(int(len(own) * ANSWER_SHARE), RUN_WORDS), 0)
-            self.runs.append((_runs(own[:cut] if cut else own), _runs(own[cut:]), len(own)))
+            self.sides.append((own[:cut] if cut else own, own[cut:]))
             for part in np.array_split(own, -(-len(own) // PART_WORDS)) if len(own) else []:
                 owners.append(i)
                 parts.append(part)
@@ -102,13 +102,20 @@ class ItemIndex:
 
     def overlap(self, item: int, words: np.ndarray, start: int) -> tuple[float, float]:
         """Shares of the question's and the answer's word runs that stand in the text around a passage."""
-        question, answer, length = self.runs[item]
-        near = _runs(words[max(start - length, 0) : start + PASSAGE_WORDS + length])
-        return float(np.isin(question, near).mean()), float(np.isin(answer, near).mean())
+        question, answer = self.sides[item]
+        length = len(question) + len(answer)
+        near = words[max(start - length, 0) : start + PASSAGE_WORDS + length]
+        return _found(question, near), _found(answer, near)
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    return np.unique(shingle_hashes(words, np.array([0, len(words)]), RUN_WORDS)[0])
+def _found(side: np.ndarray, near: np.ndarray) -> float:
+    """Share of a side's word runs that are in a text; a side shorter than a run is one run of its own length."""
+    width = min(len(side), RUN_WORDS)
+    return float(np.isin(_runs(side, width), _runs(near, width)).mean())
+
+
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    return np.unique(shingle_hashes(words, np.array([0, len(words)]), width)[0])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5, least_overlap: float = 0.5) -> DataFrame:

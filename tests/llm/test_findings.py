@@ -16,6 +16,14 @@ def test_leaks_are_found_wherever_they_stand(spark, prose):
     assert found == {(k, k) for k in items}
 
 
+def test_short_items_are_found_in_longer_texts(spark, prose):
+    items = {k: " ".join(f"s{k}w{j}" for j in range(k)) for k in range(1, 9)}
+    docs = [(k, f"{prose(60 * k, k)} {text} {prose(70, 20 + k)}") for k, text in items.items()] + [(50, prose(300, 50))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_leaks(table, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in items}
+
+
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
     items = odd_docs.selectExpr("doc_id as item_id", "text").filter("item_id in (1, 2, 5)")
     assert {r.doc_id for r in find_leaks(odd_docs, items).collect()} == {5, 6, 7, None}
