@@ -47,6 +47,19 @@ def test_groups_equal_brute_force(spark, prose):
     assert found == expected_components(texts)
 
 
+def test_a_large_group_with_outsiders_equals_brute_force(spark, prose):
+    """More texts share a key than the first turns compare; some differ too much to link with all of the others."""
+    texts = {}
+    for k in range(220):
+        words = prose(100, 5).split()
+        for at in range(1 + k % 7):
+            words[(at * 13 + k * 5) % 100] = f"own{k}x{at}"
+        texts[k] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert found == expected_components(texts)
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = defaultdict(set)
     for r in near_duplicates(odd_docs).collect():
