@@ -4,19 +4,19 @@ A document is the object's own tokens followed by its ancestors' tokens, leaf
 first, each weighted by the level it comes from. The walk down the hierarchy
 carries each node's own tokens, so documents are built without recursion.
 
-Search joins query tokens to postings. To keep a very common token (a house
-number like ``1``) from multiplying every query by every document, each query
-first takes candidates from its *rarest* token only, then checks the remaining
-tokens against those candidates; no candidate is ever dropped.
+Search looks documents up by pairs of tokens. A single token (a street name that
+many towns share) would multiply every query by every document below such a street,
+so each query takes the documents that hold both of its *rarest* tokens, then checks
+the remaining tokens against those candidates; no candidate is ever dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import tokens, weight_of_level, weight_score
-from .address import label_objects
+from .address import bounded_broadcast, label_objects
 from .hierarchy import chains, chosen_edges, valid_objects
 from .records import latest_active, latest_row
 
@@ -84,9 +84,29 @@ def search_document(tables) -> DataFrame:
     )
 
 
-def postings(documents: DataFrame) -> DataFrame:
-    """``token, objectid, score``: the best weight each document gives each token."""
-    return documents.groupBy("token", "objectid").agg(F.max(weight_score(F.col("weight"))).alias("score"))
+def token_scores(documents: DataFrame) -> DataFrame:
+    """``objectid, scores``: the best weight each document gives each of its tokens, as a map with its tokens in order."""
+    rows = documents.where(F.col("token").isNotNull()).select("objectid", "token", weight_score(F.col("weight")).alias("score")).repartition("objectid")
+    best = rows.groupBy("objectid", "token").agg(F.max("score").alias("score"))
+    return best.groupBy("objectid").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("token", "score")))).alias("scores"))
+
+
+def token_pairs(toks: Column) -> Column:
+    """A hash for every pair of tokens in an ordered list without repeats; each token also pairs with itself."""
+    return F.flatten(F.transform(toks, lambda x, i: F.transform(F.slice(toks, i + 1, F.size(toks)), lambda y: F.xxhash64(x, y))))
+
+
+def pair_candidates(held: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_id, objectid``: documents of ``token_scores`` that hold the two rarest tokens of each set (``set_id, tset``)."""
+    from ..session import cut_lineage
+
+    df = held.select(F.explode(F.map_keys("scores")).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    known = sets.select("set_id", F.explode("tset").alias("token")).join(df, "token", "left")
+    by_df = known.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token"))).alias("t"))
+    rarest = F.array_sort(F.slice(F.col("t.token"), 1, 2))
+    keys = by_df.select("set_id", F.xxhash64(F.element_at(rarest, 1), F.element_at(rarest, -1)).alias("pair"))
+    pairs = held.select("objectid", F.explode(token_pairs(F.map_keys("scores"))).alias("pair"))
+    return pairs.join(bounded_broadcast(cut_lineage(keys)), "pair").select("set_id", "objectid")
 
 
 def address_search(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -102,22 +122,15 @@ def address_search(documents: DataFrame, queries: DataFrame, k: int = 10) -> Dat
 
     qt = queries.select("query_id", F.array_sort(F.array_distinct(tokens(F.col("text")))).alias("tset")).where(F.size("tset") > 0)
     # Ids are assigned once and materialized, so they stay stable for every join below.
+    qt = cut_lineage(qt)
     sets = cut_lineage(qt.select("tset").distinct().withColumn("set_id", F.monotonically_increasing_id()))
-    st = sets.select("set_id", F.explode("tset").alias("token"))
-    n_tok = sets.select("set_id", F.size("tset").alias("n_tokens"))
-    post = cut_lineage(postings(documents))
-    df = post.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    # The rarest token of each set (ties: smallest token) picks its candidates.
-    sdf = st.join(df, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-    rare = sdf.groupBy("set_id").agg(F.min(F.struct("df", "token")).alias("_r")).select("set_id", F.col("_r.token").alias("token"))
-    cand = rare.join(post.select("token", "objectid"), "token").select("set_id", "objectid")
-    # Verify every token of the set against the candidates and sum their best weights.
-    checks = cand.join(st, "set_id").join(post, ["token", "objectid"])
-    scored = checks.groupBy("set_id", "objectid").agg(F.count(F.lit(1)).alias("hits"), F.sum("score").alias("score"))
-    matched = scored.join(n_tok, "set_id").where(F.col("hits") == F.col("n_tokens"))
+    held = cut_lineage(token_scores(documents))
+    cand = pair_candidates(held, sets)
+    # Every token of the set is looked up in the candidate; one that is missing makes the sum NULL.
+    total = F.aggregate("tset", F.lit(0).cast("bigint"), lambda s, t: s + F.col("scores")[t])
+    scored = cand.join(held, "objectid").join(bounded_broadcast(sets), "set_id").select("set_id", "objectid", total.alias("score"))
     w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("objectid").asc())
-    ranked = matched.select("set_id", "objectid", F.col("score").cast("bigint").alias("score"), F.row_number().over(w).alias("rank"))
-    top = ranked.where(F.col("rank") <= k)
+    top = scored.where(F.col("score").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     per_query = qt.join(sets, "tset").select("query_id", "set_id")
     return per_query.join(top, "set_id").select("query_id", F.col("rank").cast("int").alias("rank"), "objectid", "score")
 

@@ -135,8 +135,7 @@ def search_document(spark, base):
 
 def address_search(spark, base):
     t = _tables(spark, base)
-    docs = cut_lineage(Q.search_document(t))
-    return Q.address_search(docs, Q.building_queries(t), 10)
+    return Q.address_search(Q.search_document(t), Q.building_queries(t), 10)
 
 
 def address_lookup(spark, base):

@@ -124,3 +124,14 @@ def test_registered_lookup_finds_each_building_itself(spark, small_dir):
     rows = queries.address_lookup(spark, small_dir).collect()
     found = {(r.query_id, r.objectid) for r in rows}
     assert rows and all((q, q) in found for q, _ in found)
+
+
+def test_search_takes_only_documents_with_both_rare_tokens(spark):
+    # Made up: one street name in 30 towns, each with houses 1 to 20.
+    rows = [(town * 100 + house, token, weight) for town in range(30) for house in range(1, 21) for token, weight in ((str(house), "A"), ("мира", "B"), (f"город{town}", "C"))]
+    docs = spark.createDataFrame(rows, "objectid long, token string, weight string")
+    sets = spark.createDataFrame([(h, [str(h), "мира"]) for h in range(1, 21)], "set_id long, tset array<string>")
+    assert Q.pair_candidates(Q.token_scores(docs), sets).count() == 30 * 20
+    queries = spark.createDataFrame([(1, "7 Мира"), (2, "7, город3 мира"), (3, "город3"), (4, "7 нет"), (5, None)], "query_id long, text string")
+    found = {(r.query_id, r["rank"]): (r.objectid, r.score) for r in Q.address_search(docs, queries, 2).collect()}
+    assert found == {(1, 1): (7, 14), (1, 2): (107, 14), (2, 1): (307, 16), (3, 1): (301, 2), (3, 2): (302, 2)}
