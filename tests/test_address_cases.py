@@ -135,3 +135,10 @@ def test_search_takes_only_documents_with_both_rare_tokens(spark):
     queries = spark.createDataFrame([(1, "7 Мира"), (2, "7, город3 мира"), (3, "город3"), (4, "7 нет"), (5, None)], "query_id long, text string")
     found = {(r.query_id, r["rank"]): (r.objectid, r.score) for r in Q.address_search(docs, queries, 2).collect()}
     assert found == {(1, 1): (7, 14), (1, 2): (107, 14), (2, 1): (307, 16), (3, 1): (301, 2), (3, 2): (302, 2)}
+
+
+def test_full_address_takes_only_its_own_labels_down(spark, monkeypatch):
+    carried = []
+    monkeypatch.setattr(A, "chains", lambda nodes, payload: carried.append(payload) or H.chains(nodes, payload))
+    addresses = {r.objectid: r.address for r in A.full_address(build(spark)).collect()}
+    assert carried == [["label_t"]] and addresses[50] == EXPECTED_50[1]
