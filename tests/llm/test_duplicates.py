@@ -109,6 +109,15 @@ def test_crowded_anchors_are_split_by_string(spark, prose, monkeypatch):
     assert len(set(anchor.tolist())) == len(set(strings)) == len(set(zip(anchor.tolist(), strings, strict=True))) < len(strings)
 
 
+def test_text_travels_only_for_different_stretches(spark, prose):
+    same, shared = prose(40, 1), prose(30, 2)
+    copies = spark.createDataFrame([(1, same), (2, same)], "doc_id long, text string")
+    repeated, _, different = repeat_index._repeated_anchors(copies, 50)
+    assert repeated.any() and not different.any()
+    overlap = spark.createDataFrame([(1, prose(10, 3) + shared), (2, prose(10, 4) + shared + prose(9, 5))], "doc_id long, text string")
+    assert repeat_index._repeated_anchors(overlap, 50)[2].any()
+
+
 def test_merged_order_is_that_of_all_suffixes():
     texts = [b"banana", b"bandana", b"ananas"]
     shards = [np.frombuffer(b"".join(t + b"\0" for t in part), np.uint8) for part in (texts[:2], texts[2:])]
