@@ -142,3 +142,10 @@ def test_full_address_takes_only_its_own_labels_down(spark, monkeypatch):
     monkeypatch.setattr(A, "chains", lambda nodes, payload: carried.append(payload) or H.chains(nodes, payload))
     addresses = {r.objectid: r.address for r in A.full_address(build(spark)).collect()}
     assert carried == [["label_t"]] and addresses[50] == EXPECTED_50[1]
+
+
+def test_marts_take_only_their_own_labels_down(spark, monkeypatch):
+    carried = []
+    monkeypatch.setattr(A, "chains", lambda nodes, payload: carried.append(payload) or H.chains(nodes, payload))
+    assert M.mart_objects(build(spark)).where("objectid = 50").first().full_address == EXPECTED_50[1]
+    assert carried == [["label_t"]]
