@@ -149,3 +149,10 @@ def test_marts_take_only_their_own_labels_down(spark, monkeypatch):
     monkeypatch.setattr(A, "chains", lambda nodes, payload: carried.append(payload) or H.chains(nodes, payload))
     assert M.mart_objects(build(spark)).where("objectid = 50").first().full_address == EXPECTED_50[1]
     assert carried == [["label_t"]]
+
+
+def test_valid_objects_are_worked_out_once_for_all_labels(spark, monkeypatch):
+    plans, label = [], A.object_labels
+    monkeypatch.setattr(A, "object_labels", lambda t, objects: plans.append(objects._jdf.queryExecution().toString()) or label(t, objects))
+    assert A.valid_labels(build(spark)).where("objectid = 50").first().label_t == "кв. 15"
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
