@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -33,7 +34,10 @@ FAN_IN = 64
 """Groups that the first level of the sum deals vectors to."""
 
 CACHED_STRETCHES = 250_000
-"""Distinct stretches of text whose links a task keeps in memory; it starts anew beyond them."""
+"""Distinct stretches of text whose ids a task keeps in memory; it starts anew beyond them."""
+
+CODED_BYTES = 1 << 19
+"""Packed ids of the left side that are aligned at once."""
 
 
 class PairHash:
@@ -81,15 +85,14 @@ class PairHash:
         return slots
 
 
-class Aligner(dict):
-    """Aligns both vocabularies' tokens of short stretches of text; as a dict it numbers those seen before.
+class StretchCodec:
+    """Encodes texts with both vocabularies by short stretches, and keeps the ids of those seen before.
 
     A stretch begins with a space, tab or line end after other than white space. No token of
-    either side crosses such a place, so a text's alignment is that of its stretches in a row.
+    either side crosses such a place, so a text's tokens are those of its stretches in a row.
     """
 
     def __init__(self, ranks_path: str, model_path: str):
-        super().__init__()
         self.left, self.right = load_byte_codec(ranks_path), load_codec(model_path)
         library = self.right.library
         pieces = [library.id_to_piece(i) for i in range(library.get_piece_size())]
@@ -97,97 +100,113 @@ class Aligner(dict):
             bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
         self.lengths = tuple(np.array([len(t) for t in table]) for table in (self.left.tokens, self.right_bytes))
+        self.formats = tuple("H" if len(n) <= 1 << 16 else "I" for n in self.lengths)
         # Every id as text with what may follow it: another id of its side, or else the other side or the next group.
         self.names = [f"{i}{mark}" for n, last in zip(self.lengths, "|;", strict=True) for mark in (",", last) for i in range(len(n))]
         self.by_stretches = self.right.by_words and not any(len(p) > 1 and re.search(r"[\t\n]", p) for p in pieces)
         self.stretches = re.compile(r"(?s:.)[^ \t\n]*(?:(?<=\s)[ \t\n]+[^ \t\n]*)*").findall
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.left.clear()
-        self.groups: list[str] = []
-        self.sizes, self.links = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
-        self.pairs = np.zeros(0, U64)
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
 
     def learn(self, stretches: list[str]) -> None:
-        """Number new stretches, and keep their tokens by group and their linked pairs."""
+        """Keep the packed ids of new stretches; none if either side does not give the stretch back."""
         # The model puts a space before each text, but not before an empty one.
         right = self.right.library.encode([s.removeprefix(" ") for s in stretches], num_threads=1)
-        right = [(r or [self.right.space_id]) if s[0] == " " else r[1:] for s, r in zip(stretches, right, strict=True)]
-        coded = [self._checked(s, r) for s, r in zip(stretches, right, strict=True)]
-        sides = list(zip(*coded, strict=True))
-        sizes = np.array([[len(x) for x in side] for side in sides])
-        firsts = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(sizes, axis=1)], axis=1)
-        ids = [np.fromiter(chain.from_iterable(side), np.int64, first[-1]) for side, first in zip(sides, firsts, strict=True)]
-        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids, strict=True)]
-        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-
-        order, offset = np.zeros(firsts[:, -1].sum(), np.int64), 0
-        for side in (0, 1):
-            is_last = np.zeros(len(ids[side]), np.int64)
-            is_last[last[side]] = 1
-            group = np.cumsum(is_last) - is_last
-            # Before a token come those of the other side in earlier groups; before a right one, also those of its own group.
-            before = np.concatenate([[0], last[1 - side] + 1])[group + side]
-            size = len(self.lengths[side])
-            order[np.arange(len(group)) + before] = offset + is_last * size + ids[side]
-            offset += 2 * size
-        text = list(map(self.names.__getitem__, order.tolist()))
-        bounds = firsts.sum(0).tolist()
-        self.groups += ["".join(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        self.update(zip(stretches, range(len(self), len(self) + len(stretches)), strict=True))
-        self.sizes = np.concatenate([self.sizes, sizes.T])
-        self.links = np.concatenate([self.links, np.diff(np.searchsorted(last[0], firsts[0]))])
-        self.pairs = np.concatenate([self.pairs, ids[0][last[0]].astype(U64) << U64(32) | ids[1][last[1]].astype(U64)])
-
-    def _checked(self, stretch: str, right: list[int]) -> tuple[list[int], list[int]]:
-        """Ids on both sides; none if either does not give the stretch back."""
-        left, whole = self.left.encode(stretch), stretch.encode()
-        alike = b"".join(map(self.right_bytes.__getitem__, right)) == whole == b"".join(map(self.left.tokens.__getitem__, left))
-        return (left, right) if alike else ([], [])
-
-    def number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all texts' stretches end to end, and the place of each text's first one (one more for the end).
-
-        A text has none if it is empty or some stretch of it can't be aligned.
-        """
+        for stretch, ids in zip(stretches, right, strict=True):
+            ids = (ids or [self.right.space_id]) if stretch[0] == " " else ids[1:]
+            left, whole = self.left.encode(stretch), stretch.encode()
+            alike = b"".join(map(self.right_bytes.__getitem__, ids)) == whole == b"".join(map(self.left.tokens.__getitem__, left))
+            for known, code, found in zip(self.known, self.formats, (left, ids), strict=True):
+                known[stretch] = array(code, found).tobytes() if alike else b""
+
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes]]:
+        """Packed ids of every text on both sides; none if it is empty or some stretch of it can't be given back."""
+        if len(self.known[0]) > CACHED_STRETCHES:
+            for cache in (*self.known, self.left):
+                cache.clear()
         cut = [(self.stretches(" " + t) if self.by_stretches else [" " + t]) if t else [] for t in texts]
-        new = set(chain.from_iterable(cut)).difference(self)
+        new = set(chain.from_iterable(cut)).difference(self.known[0])
         if new:
             self.learn(list(new))
-        sizes = np.array([len(x) for x in cut])
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        failed = np.bincount(owner[self.sizes[numbers, 0] == 0], minlength=len(texts)) > 0
-        return numbers[~failed[owner]], np.concatenate([[0], np.cumsum(np.where(failed, 0, sizes))])
+        coded: tuple[list[bytes], list[bytes]] = ([], [])
+        for stretches in cut:
+            parts = list(map(self.known[0].__getitem__, stretches))
+            whole = b"" not in parts
+            coded[0].append(b"".join(parts) if whole else b"")
+            coded[1].append(b"".join(map(self.known[1].__getitem__, stretches)) if whole else b"")
+        return coded
 
 
 @functools.lru_cache(2)
-def load_aligner(ranks_path: str, model_path: str) -> Aligner:
-    return Aligner(ranks_path, model_path)
+def load_stretch_codec(ranks_path: str, model_path: str) -> StretchCodec:
+    return StretchCodec(ranks_path, model_path)
 
 
-def _pair_counts(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
-    """Each task's own pairs and how often it met them."""
+class Alignment:
+    """Both sides' tokens of some encoded texts end to end, and which of them end at the same byte."""
 
-    def tally(aligner: Aligner, uses: np.ndarray) -> pa.RecordBatch:
-        pairs, place = np.unique(aligner.pairs, return_inverse=True)
-        counts = np.bincount(place, np.repeat(uses, aligner.links), len(pairs)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(x[counts > 0]) for x in (pairs.view(np.int64), counts)], names=["pair", "n"])
+    def __init__(self, codec: StretchCodec, batch: pa.RecordBatch):
+        columns = [batch.column(c).to_pylist() for c in ("left", "right")]
+        self.codec = codec
+        self.ids = [np.frombuffer(b"".join(c), code).astype(np.int64) for c, code in zip(columns, codec.formats, strict=True)]
+        sizes = [np.array([len(x) for x in c], np.int64) // np.dtype(code).itemsize for c, code in zip(columns, codec.formats, strict=True)]
+        self.firsts = np.stack([np.concatenate([[0], np.cumsum(n)]) for n in sizes])
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(codec.lengths, self.ids, strict=True)]
+        cuts = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 0), bool)
+        for side in (0, 1):
+            cuts[side, ends[side]] = True
+        self.is_last = [cuts[1 - side, ends[side]] for side in (0, 1)]
+        self.last = [np.flatnonzero(x) for x in self.is_last]
+        self.first_links = np.searchsorted(self.last[0], self.firsts[0])
+
+    def pairs(self) -> np.ndarray:
+        """The linked ids, in the order of the texts."""
+        left, right = (ids[last].astype(U64) for ids, last in zip(self.ids, self.last, strict=True))
+        return left << U64(32) | right
+
+    def groups(self) -> list[str]:
+        """Every text's ids by group."""
+        order, offset = np.zeros(self.firsts[:, -1].sum(), np.int64), 0
+        for side in (0, 1):
+            group = np.cumsum(self.is_last[side]) - self.is_last[side]
+            # Before a token come those of the other side in earlier groups; before a right one, also those of its own group.
+            before = np.concatenate([[0], self.last[1 - side] + 1])[group + side]
+            size = len(self.codec.lengths[side])
+            order[np.arange(len(group)) + before] = offset + self.is_last[side] * size + self.ids[side]
+            offset += 2 * size
+        text = list(map(self.codec.names.__getitem__, order.tolist()))
+        bounds = self.firsts.sum(0).tolist()
+        return ["".join(text[a:b])[:-1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, uses = load_aligner(ranks_path, model_path), np.zeros(0, np.int64)
+
+def _encoded(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
+    """Every text's ids on both sides, packed."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = load_stretch_codec(ranks_path, model_path)
         for batch in text_chunks(batches):
-            if len(aligner) > CACHED_STRETCHES:
-                yield tally(aligner, np.pad(uses, (0, len(aligner) - len(uses))))
-                aligner.forget()
-                uses = np.zeros(0, np.int64)
-            numbers, _ = aligner.number(batch.column("text").to_pylist())
-            uses = np.pad(uses, (0, len(aligner) - len(uses))) + np.bincount(numbers, minlength=len(aligner))
-        yield tally(aligner, np.pad(uses, (0, len(aligner) - len(uses))))
+            sides = [pa.array(side, pa.binary()) for side in codec.encode(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *sides], names=["doc_id", "left", "right"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, left binary, right binary")
+
 
-    return docs.select("text").mapInArrow(count, "pair long, n long")
+def _pair_counts(coded: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
+    """Each task's own pairs and how often it met them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = load_stretch_codec(ranks_path, model_path)
+        pairs, counts = np.zeros(0, U64), np.zeros(0, np.int64)
+        for batch in text_chunks(batches, CODED_BYTES, "left"):
+            found, n = np.unique(Alignment(codec, batch).pairs(), return_counts=True)
+            at = np.minimum(np.searchsorted(pairs, found), max(len(pairs) - 1, 0))
+            old = pairs[at] == found if len(pairs) else np.zeros(len(found), bool)
+            counts[at[old]] += n[old]
+            where = np.searchsorted(pairs, found[~old])
+            pairs, counts = np.insert(pairs, where, found[~old]), np.insert(counts, where, n[~old])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+
+    return coded.mapInArrow(count, "pair long, n long")
 
 
 def _sum_vectors(counts: DataFrame, slots: PairHash) -> np.ndarray:
@@ -238,7 +257,9 @@ def link_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     no tokens: zeros and an empty string. Repeated rows each count, other columns are ignored,
     and no rows give no rows. Both files must be readable on every executor.
     """
-    counts = cut_lineage(_pair_counts(docs, ranks_path, model_path))
+    # Encoding is most of the work, so it is done once and the ids are kept for both passes over them.
+    coded = cut_lineage(_encoded(docs, ranks_path, model_path))
+    counts = cut_lineage(_pair_counts(coded, ranks_path, model_path))
     pairs = counts.select("pair").distinct().toArrow().column("pair").to_numpy().view(U64)
     slots = PairHash(np.sort(pairs))
     total = _sum_vectors(counts, slots)
@@ -248,24 +269,17 @@ def link_tokens(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
     best = total == highest[right]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = load_aligner(ranks_path, model_path)
-        for batch in text_chunks(batches):
-            if len(aligner) > CACHED_STRETCHES:
-                aligner.forget()
-            numbers, first = aligner.number(batch.column("text").to_pylist())
-            links = aligner.links
-            used = np.repeat(np.bincount(numbers, minlength=len(links)) > 0, links)
-            at = slots.slots(aligner.pairs[used])
-            scores = np.zeros((len(used) + 1, 2), np.int64)
-            scores[1:][used] = np.stack([best[at], total[at]], 1)
-            scores = np.diff(np.cumsum(scores, axis=0)[np.concatenate([[0], np.cumsum(links)])], axis=0)
-            values = [*aligner.sizes.T, links, links, *scores.T]
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[numbers], dtype=np.int64)])[first]) for v in values]
-            own = list(map(aligner.groups.__getitem__, numbers.tolist()))
-            groups = pa.array(["".join(own[a:b])[:-1] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)], pa.string())
+        codec = load_stretch_codec(ranks_path, model_path)
+        for batch in text_chunks(batches, CODED_BYTES, "left"):
+            aligned = Alignment(codec, batch)
+            at, first = slots.slots(aligned.pairs()), aligned.first_links
+            n_links = np.diff(first)
+            scores = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[first]) for x in (best, total)]
+            sums = [*np.diff(aligned.firsts), n_links, n_links, *scores]
+            groups = pa.array(aligned.groups(), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, sums), groups], names=names)
 
     names = ["doc_id", "n_left", "n_right", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, {', '.join(f'{n} long' for n in names[1:-1])}, groups string"
-    return docs.select("doc_id", "text").mapInArrow(look_up, schema)
+    return coded.mapInArrow(look_up, schema)

@@ -39,10 +39,10 @@ _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
+def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes of text (or of another ``column``), or one longer text."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         at, total = 0, np.cumsum(sizes)
         while at < batch.num_rows:
             done = total[at - 1] if at else 0

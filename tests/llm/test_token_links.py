@@ -66,3 +66,16 @@ def test_every_pair_has_its_own_slot():
     assert sorted(slots.slots(keys).tolist()) == list(range(len(keys)))
     with pytest.raises(KeyError):
         slots.slots(np.array([(1 << 61) + 5], np.uint64))
+
+
+def test_each_text_is_encoded_once(spark, prose, files):
+    encoded = spark.sparkContext.accumulator(0)
+    docs = spark.createDataFrame([(k, prose(20, k)) for k in range(10)], "doc_id long, text string")
+
+    def met(batches):
+        for batch in batches:
+            encoded.add(batch.num_rows)
+            yield batch
+
+    assert link_tokens(docs.mapInArrow(met, docs.schema), *files).count() == 10
+    assert encoded.value == 10
