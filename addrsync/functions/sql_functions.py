@@ -29,7 +29,8 @@ from ..session import cut_lineage
 
 def register_sql_functions(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     r, h = tables["reestr_objects"], tables["adm_hierarchy"]
-    cut_lineage(A.address_format_styles(tables)).createOrReplaceTempView("registry_addresses")
+    # The chains are materialized; 27 texts an object take far more room than they do, so those are made when read.
+    A.address_format_styles(tables).createOrReplaceTempView("registry_addresses")
     r.select("objectid", "levelid", "isactive").createOrReplaceTempView("registry_objects")
 
     active = H.active_registry(r).select("objectid")
