@@ -132,3 +132,15 @@ def test_typing_rules(spark):
             ("housetype", "bigint"), ("addnum1", "string"), ("region", "int")]
     r = S.conform(recs, cols).collect()[0]
     assert tuple(r) == (5, True, dt.date(2024, 1, 2), "abc", "", None, None, 3)
+
+
+def test_snapshot_parses_lines_once(spark):
+    line = '<HOUSE ID="1" OBJECTID="5" HOUSENUM="a &amp; b" />'
+    scan = AR.archive_scan(_lines(spark, [(7, "full", f"{r}/AS_HOUSES_20240101_a.XML", 1, line) for r in ("61", "62")]))
+    typed = {t: spark.createDataFrame([], "id bigint, objectid bigint, housenum string, kind string, region int") for t in S.REGIONAL_TARGETS.values()}
+    manifest = spark.createDataFrame([(7, "full.zip")], "version_id bigint, full_file string")
+    state = spark.createDataFrame([(61, None), (62, 3)], "region int, version_sync bigint")
+    rows, counts, version = S.snapshot_rows(scan, typed, manifest, state)
+    assert version == 7 and [tuple(r) for r in counts.collect()] == [(61, "houses", 1)]
+    assert [tuple(r) for r in rows["houses"].collect()] == [(1, 5, "a & b", None, 61)]
+    assert "regexp_extract_all" not in rows["houses"]._jdf.queryExecution().executedPlan().toString()
