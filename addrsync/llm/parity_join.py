@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from addrsync.llm.components import connected_components, maybe_member, membership_filter, place_of
 from addrsync.llm.words import mix, shingle_hashes, text_bytes, text_chunks, word_hashes
-from addrsync.session import cut_lineage
+from addrsync.session import cut_lineage, frees_shuffles
 
 COMMON_SAMPLE = 16
 COMMON_LEAST = 10
@@ -288,6 +288,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return left.join(known.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
 
 
+@frees_shuffles
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group texts whose sets of ``width``-word shingles share at least ``percent`` % of their union.
 
