@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from addrsync.llm.words import mix, text_bytes, text_chunks, word_hashes
-from addrsync.session import cut_lineage, scratch_dir
+from addrsync.session import cut_lineage, frees_shuffles, scratch_dir
 
 LISTED_WORDS, LISTED_PAIRS = 200_000, 2_000_000
 """Frequent words and pairs whose values every task gets; those of all others are joined."""
@@ -134,6 +134,7 @@ def sample_tables(repeated: DataFrame, discount: float, turn: int) -> DataFrame:
     return cut_lineage(repeated.mapInArrow(draw, "context long, word long, n long, more long, kept long"))
 
 
+@frees_shuffles
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every text by a model learned from four fifths of them.
 
