@@ -70,6 +70,7 @@ class PieceCodec(dict):
         self.map = CharacterMap(self.rules.precompiled_charsmap) if self.rules.precompiled_charsmap else None
         self.lengths = np.array([1 if p.type == _BYTE_PIECE else len(p.piece.encode()) for p in model.pieces])
         self.space_id = self.library.piece_to_id(SPACE)
+        self.shared = list(range(len(model.pieces)))  # one object for each id, however many segments have it
         # No piece crosses into a following word, so words can be encoded one by one.
         self.by_words = (
             not self.map
@@ -80,7 +81,7 @@ class PieceCodec(dict):
         self.segments = re.compile(f"{SPACE}+[^{SPACE}]*").findall
 
     def __missing__(self, segment: str) -> tuple[int, ...]:
-        ids = (self.space_id,) if segment == SPACE else tuple(self.library.encode(segment[1:], num_threads=1))
+        ids = (self.space_id,) if segment == SPACE else tuple(map(self.shared.__getitem__, self.library.encode(segment[1:], num_threads=1)))
         if len(self) >= CACHED_SEGMENTS:
             self.clear()
         self[segment] = ids
@@ -170,6 +171,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *lists, pa.array(decoded, pa.string())], names=["doc_id", "ids", "starts", "ends", "decoded"]
             )
+        codec.clear()  # the worker outlives the task
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, ids array<int>, starts array<int>, ends array<int>, decoded string"

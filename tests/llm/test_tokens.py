@@ -1,6 +1,8 @@
 import os
 
-from addrsync.llm.piece_codec import PieceCodec, encode_pieces
+import pyarrow as pa
+
+from addrsync.llm.piece_codec import PieceCodec, encode_pieces, load_codec
 from addrsync.llm.token_counts import PrefixCounts, token_counts
 
 TRICKY = ["It's we'RE", "rrrrara llllas", "<|endoftext|>a b<|startoftext|>", "Σας İ ＡＢ", "12 345\x1c6", "  a▁ b  ", "é é", ""]
@@ -80,3 +82,14 @@ def test_spans_follow_a_compiled_character_map(tokenizers, tmp_path):
     own = [text.encode()[a:b].decode() for a, b in zip(starts, ends, strict=True)]
     assert "".join(pieces).replace("▁", " ").strip() == "Full width fine"
     assert "".join(own).split() == ["Ｆｕｌｌ", "width", "ﬁne"]
+
+
+def test_workers_keep_no_segments_after_their_task(spark, odd_docs, tokenizers):
+    path = os.path.join(tokenizers, "piece_bpe_32k.model")
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(load_codec(path))]})
+
+    assert encode_pieces(odd_docs.repartition(8), path).collect()
+    assert not any(r.n for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "n long").collect())
