@@ -1,8 +1,11 @@
 import math
+import os
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from addrsync.llm import restaurant_lm
@@ -42,3 +45,18 @@ def test_rare_words_keep_their_own_contexts(spark, monkeypatch, listed):
 def test_odd_rows(odd_docs, no_docs):
     assert restaurant_lm.score_texts(odd_docs).count() == odd_docs.count()
     assert restaurant_lm.score_texts(no_docs).count() == 0
+
+
+def test_only_the_newest_tables_stay_on_disk(spark, prose):
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = set(os.listdir(folder))
+    restaurant_lm.score_texts(spark.createDataFrame([(i, prose(40, i)) for i in range(20)], "doc_id long, text string"))
+    left = [name.rpartition("-")[0] for name in set(os.listdir(folder)) - before]
+    assert sorted(left) == ["pair-tables", "word-pairs", "word-tables", "words"]
+
+
+def test_tables_do_not_depend_on_the_dishes_beside():
+    customers, seeds = np.array([1.25, 2.5, 500.0]), np.arange(3, dtype=np.uint64)
+    together = restaurant_lm.seat(customers, np.full(3, 1e6), 0.5, seeds)
+    alone = [restaurant_lm.seat(customers[i : i + 1], np.full(1, 1e6), 0.5, seeds[i : i + 1])[0] for i in range(3)]
+    assert together.tolist() == alone and all(together <= customers)
